@@ -4,9 +4,8 @@ The feed is keyed by ``(date, price_band, zip_code)``; a null band or zip is a v
 own. Rows can be repeated exactly, restated later with other counts, or malformed. The
 clean table keeps, per key, the valid row with the greatest ``received_at``.
 
-All per-key reductions are grouped aggregations with fixed-width buffers, so Spark plans
-them as hash aggregates with a partial (map-side) step: exact repeats of a hot key collapse
-inside each task before anything is shuffled.
+All per-key reductions are grouped aggregations with a partial (map-side) step: exact
+repeats of a hot key collapse inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -52,13 +51,14 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, order_by: str = "received_at") -> DataFrame:
     """One row per feed key: the one with the greatest ``order_by``.
 
-    Each column is reduced with ``max_by`` against the same ordering, which keeps the
-    aggregation buffers fixed-width (hash aggregation with a map-side partial step).
+    The maximum of a struct led by ``order_by`` picks one whole row; among rows tied on
+    ``order_by`` the remaining fields break the tie, so the choice is deterministic and
+    never mixes fields of different rows.
     """
     others = [c for c in rows.columns if c not in FEED_KEY and c != order_by]
-    return rows.groupBy(*FEED_KEY).agg(
-        *[F.max_by(c, order_by).alias(c) for c in others],
-        F.max(order_by).alias(order_by),
+    best = F.max(F.struct(order_by, *others)).alias("_best")
+    return rows.groupBy(*FEED_KEY).agg(best).select(
+        *FEED_KEY, *[F.col(f"_best.{c}").alias(c) for c in [order_by, *others]]
     ).select(*rows.columns)
 
 
@@ -68,7 +68,11 @@ def clean_market_daily(raw: DataFrame) -> DataFrame:
 
 
 def restatements(raw: DataFrame) -> DataFrame:
-    """Keys delivered in two or more distinct valid versions, with first and last counts."""
+    """Keys delivered in two or more distinct valid versions, with first and last counts.
+
+    Among versions tied on the first (last) arrival time, the smallest (largest) listing
+    count is reported, nulls counting as smallest.
+    """
     versions = raw.where(reject_reason().isNull()).dropDuplicates(list(RAW_COLUMNS))
     parsed = versions.select(
         parse_iso_date("date").alias("date"),
@@ -83,10 +87,18 @@ def restatements(raw: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("versions"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
-            F.min_by("mls_listings", "received_at").alias("mls_listings_first"),
-            F.max_by("mls_listings", "received_at").alias("mls_listings_last"),
+            F.min(F.struct("received_at", "mls_listings")).alias("_first"),
+            F.max(F.struct("received_at", "mls_listings")).alias("_last"),
         )
         .where(F.col("versions") >= 2)
+        .select(
+            *FEED_KEY,
+            "versions",
+            "first_received_at",
+            "last_received_at",
+            F.col("_first.mls_listings").alias("mls_listings_first"),
+            F.col("_last.mls_listings").alias("mls_listings_last"),
+        )
     )
 
 
@@ -100,13 +112,8 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     tagged = stored.select(*CLEAN_COLUMNS, F.lit(1).alias("_stored")).unionByName(
         batch.select(*CLEAN_COLUMNS, F.lit(0).alias("_stored"))
     )
-    # Arrival time in microseconds, doubled, plus one for stored rows: a single bigint
-    # ordering keeps the aggregation buffers fixed-width.
-    order = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_at")) * 2 + F.col("_stored")
-    others = [c for c in CLEAN_COLUMNS if c not in FEED_KEY]
-    return (
-        tagged.withColumn("_order", order)
-        .groupBy(*FEED_KEY)
-        .agg(*[F.max_by(c, "_order").alias(c) for c in others])
-        .select(*CLEAN_COLUMNS)
-    )
+    others = [c for c in CLEAN_COLUMNS if c not in FEED_KEY and c != "received_at"]
+    best = F.max(F.struct("received_at", "_stored", *others)).alias("_best")
+    return tagged.groupBy(*FEED_KEY).agg(best).select(
+        *FEED_KEY, *[F.col(f"_best.{c}").alias(c) for c in ["received_at", *others]]
+    ).select(*CLEAN_COLUMNS)
