@@ -78,9 +78,21 @@ def _percentage(flagged_rows: Column, all_rows: Column) -> Column:
     return (flagged_rows.cast("double") * F.lit(100.0) / all_rows.cast("double")).alias("offer_percentage")
 
 
-def monthly_offer_percentage(homes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Percentage of a cohort's listed rows (null ids included) whose home got an offer."""
-    flagged = _with_offer_flag(_listed_groups(homes), offers)
+def monthly_offer_percentage(
+    homes: DataFrame, offers: DataFrame, cohorts: DataFrame | None = None
+) -> DataFrame:
+    """Percentage of a cohort's listed rows (null ids included) whose home got an offer.
+
+    ``cohorts`` optionally limits the result to the listed ``(listing_month,
+    market_name)`` pairs (null markets match null).
+    """
+    groups = _listed_groups(homes)
+    if cohorts is not None:
+        cond = (groups["listing_month"] == cohorts["listing_month"]) & groups["market_name"].eqNullSafe(
+            cohorts["market_name"]
+        )
+        groups = groups.join(cohorts, cond, "left_semi")
+    flagged = _with_offer_flag(groups, offers)
     return (
         flagged.groupBy(*COHORT)
         .agg(

@@ -488,6 +488,12 @@ TOP_ZIPS_BY_CONTRACT_SHARE_SQL = (
 
 EXPORT_ROWS_CSV_SQL = EXPLORE_ROWS_SQL
 
+# The streaming jobs end, after consuming their whole input, at their batch counterparts.
+STREAM_DAILY_VISIT_COUNTS_SQL = """
+SELECT CAST(visited_at AS DATE) AS visit_date, channel, count(DISTINCT visit_id) AS visits,
+       count(DISTINCT customer_id) AS visitors
+FROM home_visits GROUP BY ALL"""
+
 EXPORT_METRICS_CSV_SQL = (
     f"WITH trend AS ({DASHBOARD_DEFAULT_TREND_SQL})\n"
     "SELECT period AS date, mls_contract_to_listing_ratio, od_contract_to_listing_ratio FROM trend"
@@ -551,4 +557,11 @@ REFERENCE_SQL: dict[str, str] = {
     "months_outperforming_market": MONTHS_OUTPERFORMING_MARKET_SQL,
     "zip_outperformance_summary": ZIP_OUTPERFORMANCE_SUMMARY_SQL,
     "top_zips_by_contract_share": TOP_ZIPS_BY_CONTRACT_SHARE_SQL,
+    "upsert_market_daily": LOAD_MARKET_DAILY_SQL,
+    "stream_market_daily": LOAD_MARKET_DAILY_SQL,
+    "stream_market_daily_metrics": PERFORMANCE_TREND_DAILY_SQL,
+    "stream_dedupe_visits": DEDUPE_HOME_VISITS_SQL,
+    "stream_daily_visit_counts": STREAM_DAILY_VISIT_COUNTS_SQL,
+    "stream_first_week_visitors": FIRST_WEEK_UNIQUE_VISITORS_SQL,
+    "stream_offer_percentage": MONTHLY_OFFER_PERCENTAGE_SQL,
 }

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from marketpulse.schemas import RAW_MARKET_DAILY, TABLE_SCHEMAS
 
 
+def table_file(name: str) -> str:
+    """File name of landing table ``name`` inside a landing folder."""
+    return f"{name}.parquet"
+
+
 def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+    return f"{base_dir.rstrip('/')}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
