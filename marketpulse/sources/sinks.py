@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Read-side null marker that never occurs in data: an unquoted empty field still reads as
+# null, while a quoted empty field ("") reads as the empty string.
+NULL_MARKER = "\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -20,8 +23,6 @@ def _csv_options() -> dict[str, str]:
         "header": "true",
         "quote": '"',
         "escape": '"',
-        "nullValue": "",
-        "emptyValue": '""',
         "dateFormat": DATE_FORMAT,
         "timestampFormat": TIMESTAMP_FORMAT,
         "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -30,17 +31,24 @@ def _csv_options() -> dict[str, str]:
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as CSV parts with a header row, replacing earlier output."""
-    df.write.mode("overwrite").options(**_csv_options()).csv(path)
+    # An empty string is written as a quoted empty field, so it stays apart from null.
+    df.write.mode("overwrite").options(**_csv_options()).option("nullValue", "").option(
+        "emptyValue", '""'
+    ).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv_folder` back with ``schema``.
 
-    The header of every part is checked against the schema's column names.
+    The header of every part is checked against the schema's column names. Quoted values
+    may span lines, so each part file is parsed whole by one task; parallelism comes from
+    the number of parts the writer produced.
     """
     return (
         spark.read.schema(schema)
         .options(**_csv_options())
+        .option("multiLine", "true")
+        .option("nullValue", NULL_MARKER)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
