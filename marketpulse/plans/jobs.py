@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.operators import cohorts, forecast, ingest, profiling, propensity, quality, reports
+from marketpulse.operators import activity, cohorts, forecast, ingest, profiling, propensity, quality, reports
 from marketpulse.operators.metrics import daily_metrics as daily_metrics_of
 from marketpulse.operators.reshape import pivot_segments
 from marketpulse.operators.selection import Selection, explore_rows as explore
@@ -365,6 +365,16 @@ def offer_rate_by_early_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def monthly_visits_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct visits and visitors per visit month and channel."""
+    return activity.monthly_visits_by_channel(_visits(spark, base_dir))
+
+
+def cohort_days_to_first_offer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and mean days from listing to the first offer, per cohort."""
+    return activity.cohort_days_to_first_offer(_homes(spark, base_dir), _offers(spark, base_dir))
+
+
 def offer_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit an offer-propensity model on listed homes and score every listed home."""
     return propensity.score_offer_propensity(

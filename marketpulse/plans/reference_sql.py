@@ -374,6 +374,25 @@ SELECT listing_month, market_name, coalesce(early_visited, FALSE) AS early_visit
        100.0 * sum(CASE WHEN has_offer THEN 1 ELSE 0 END) / count(*) AS offer_percentage
 FROM flags GROUP BY ALL"""
 
+MONTHLY_VISITS_BY_CHANNEL_SQL = """
+SELECT CAST(date_trunc('month', visited_at) AS DATE) AS period_start, strftime(visited_at, '%Y-%m') AS period,
+       channel, count(DISTINCT visit_id) AS visits, count(DISTINCT customer_id) AS visitors
+FROM home_visits GROUP BY ALL"""
+
+COHORT_DAYS_TO_FIRST_OFFER_SQL = f"""
+WITH {_LISTED_CTE},
+firsts AS (
+    SELECT l.home_id, l.list_date, l.listing_month, l.market_name,
+           min(CAST(o.offer_at AS DATE)) AS first_offer_date
+    FROM (SELECT DISTINCT home_id, list_date, listing_month, market_name FROM listed WHERE home_id IS NOT NULL) l
+    JOIN listing_offers o ON o.home_id = l.home_id AND CAST(o.offer_at AS DATE) >= l.list_date
+    GROUP BY ALL
+)
+SELECT listing_month, market_name, count(*) AS homes_with_offer,
+       quantile_cont(CAST(first_offer_date - list_date AS DOUBLE), 0.5) AS median_days_to_first_offer,
+       avg(CAST(first_offer_date - list_date AS DOUBLE)) AS mean_days_to_first_offer
+FROM firsts GROUP BY listing_month, market_name"""
+
 # ---------------------------------------------------------------------------------------
 # Data quality
 
@@ -543,6 +562,8 @@ REFERENCE_SQL: dict[str, str] = {
     "first_week_unique_visitors": FIRST_WEEK_UNIQUE_VISITORS_SQL,
     "cohort_scorecard": COHORT_SCORECARD_SQL,
     "offer_rate_by_early_visits": OFFER_RATE_BY_EARLY_VISITS_SQL,
+    "monthly_visits_by_channel": MONTHLY_VISITS_BY_CHANNEL_SQL,
+    "cohort_days_to_first_offer": COHORT_DAYS_TO_FIRST_OFFER_SQL,
     "dedupe_home_visits": DEDUPE_HOME_VISITS_SQL,
     "dedupe_listing_offers": DEDUPE_LISTING_OFFERS_SQL,
     "orphan_offers": ORPHAN_OFFERS_SQL,
