@@ -13,13 +13,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.functions.parsing import parse_count, parse_iso_date, valid_count
+from marketpulse.functions.parsing import count_text, only_digits, parse_iso_date, valid_count
 from marketpulse.schemas import FEED_KEY, MARKET_DAILY, MEASURES, RAW_MARKET_DAILY
 
 CLEAN_COLUMNS: tuple[str, ...] = tuple(f.name for f in MARKET_DAILY.fields)
 RAW_COLUMNS: tuple[str, ...] = tuple(f.name for f in RAW_MARKET_DAILY.fields)
 
 
+def _staged(raw: DataFrame) -> DataFrame:
+    """Raw columns plus, computed once per row, the parsed date and per count its cleaned
+    text, whether it is valid and its value."""
+    texts = raw.select(
+        *RAW_COLUMNS,
+        parse_iso_date("date").alias("_date"),
+        *[count_text(m).alias(f"_text_{m}") for m in MEASURES],
+    )
+    checks = []
+    for m in MEASURES:
+        text = F.col(f"_text_{m}")
+        value = F.when(only_digits(text), text.try_cast("bigint"))
+        checks += [
+            value.alias(f"_value_{m}"),
+            (text.isNull() | (text == "") | value.isNotNull()).alias(f"_ok_{m}"),
+        ]
+    return texts.select(*RAW_COLUMNS, "_date", *checks)
+
+
+def _reason() -> Column:
+    reason = F.when(F.col("_date").isNull(), F.lit("date"))
+    for m in MEASURES:
+        reason = reason.when(~F.col(f"_ok_{m}"), F.lit(f"count:{m}"))
+    return reason
+
+
 def reject_reason() -> Column:
     """First failing check of a raw feed row, or null when the row is valid.
 
@@ -34,16 +60,23 @@ def reject_reason() -> Column:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that fail validation, unchanged, with the ``reason``; repeats stay repeated."""
-    return raw.select(*RAW_COLUMNS, reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return (
+        _staged(raw)
+        .select(*RAW_COLUMNS, _reason().alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """Valid raw rows parsed to the clean types; repeats and restatements kept."""
-    return raw.where(reject_reason().isNull()).select(
-        parse_iso_date("date").alias("date"),
+    ok = F.col("_date").isNotNull()
+    for m in MEASURES:
+        ok = ok & F.col(f"_ok_{m}")
+    return _staged(raw).where(ok).select(
+        F.col("_date").alias("date"),
         "price_band",
         "zip_code",
-        *[parse_count(m).alias(m) for m in MEASURES],
+        *[F.col(f"_value_{m}").alias(m) for m in MEASURES],
         "received_at",
     )
 
@@ -73,12 +106,14 @@ def restatements(raw: DataFrame) -> DataFrame:
     Among versions tied on the first (last) arrival time, the smallest (largest) listing
     count is reported, nulls counting as smallest.
     """
-    versions = raw.where(reject_reason().isNull()).dropDuplicates(list(RAW_COLUMNS))
-    parsed = versions.select(
-        parse_iso_date("date").alias("date"),
+    valid = _staged(raw).where(_reason().isNull())
+    parsed = valid.select(
+        "_date", "price_band", "zip_code", "_value_mls_listings", *RAW_COLUMNS
+    ).dropDuplicates(list(RAW_COLUMNS)).select(
+        F.col("_date").alias("date"),
         "price_band",
         "zip_code",
-        parse_count("mls_listings").alias("mls_listings"),
+        F.col("_value_mls_listings").alias("mls_listings"),
         "received_at",
     )
     return (

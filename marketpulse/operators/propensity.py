@@ -87,7 +87,10 @@ def score_offer_propensity(homes: DataFrame, offers: DataFrame, visits: DataFram
     # instead of recomputing the joins on every pass.
     features = offer_features(homes, offers, visits).persist()
     fitted = offer_propensity_pipeline().fit(features.where(~F.col("is_holdout")))
-    scored = fitted.transform(features)
+    # Scoring is lazy and runs once; release the training copy instead of keeping it for
+    # the life of the session.
+    features.unpersist()
+    scored = fitted.transform(offer_features(homes, offers, visits))
     return scored.select(
         "home_id",
         "list_date",
