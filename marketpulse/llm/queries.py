@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.llm.decontaminate import benchmark_hits
 from marketpulse.llm.packing import packed_pieces
 from marketpulse.llm.quality import fit_quality_model, quality_score
+from marketpulse.llm.quality_rules import judged_documents
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.llm.storage import read_corpus
 
@@ -49,3 +51,22 @@ def document_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packed_pieces(read_corpus(spark, base_dir, "documents"), tokenizer)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document repeat passages of which benchmark items."""
+    hits = benchmark_hits(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+    items = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    return judged_documents(read_corpus(spark, base_dir, "documents"))
