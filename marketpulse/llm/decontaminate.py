@@ -51,9 +51,9 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Benchmark passages in every document: ``doc_id, n_words, n_hit, item_ids``.
+    """Benchmark passages in every document: ``doc_id, version, n_words, n_hit, item_ids``.
 
-    ``n_hit`` counts the document's words inside any occurrence of an item's window and
+    ``version`` is a hash of the text. ``n_hit`` counts the document's words inside any occurrence of an item's window and
     ``item_ids`` lists the items with such windows. Null and empty texts have no words and
     no hits. Rows with the same id and text give one row; items without an id mark words
     but are not listed. The benchmark is broadcast in blocks of bounded size.
@@ -128,5 +128,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("version").eqNullSafe(F.col("_version"))
     return hits.join(items, same, "left").select(
-        "doc_id", "n_words", "n_hit", F.coalesce("item_ids", F.expr("array()")).alias("item_ids")
+        "doc_id", "version", "n_words", "n_hit", F.coalesce("item_ids", F.expr("array()")).alias("item_ids")
     )
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``documents`` that hold no window of a benchmark item."""
+    hits = benchmark_hits(documents, benchmark, window).where("n_hit > 0")
+    marked = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    return marked.join(hits.select(F.struct("doc_id", "version").alias("_row")), "_row", "left_anti").select(documents.columns)

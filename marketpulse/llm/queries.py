@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.decontaminate import benchmark_hits
+from marketpulse.llm.line_dedup import without_repeated_lines
 from marketpulse.llm.packing import packed_pieces
 from marketpulse.llm.quality import fit_quality_model, quality_score
 from marketpulse.llm.quality_rules import judged_documents
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.llm.storage import read_corpus
+from marketpulse.llm.url_filter import UrlRule, judged_urls
+from marketpulse.llm.warc import capture_history, read_captures, write_archives
 
 QUALITY_THRESHOLD = 0.7
 
@@ -70,3 +73,32 @@ def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
     return judged_documents(read_corpus(spark, base_dir, "documents"))
+
+
+def document_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the line runs of 50 words or more that an earlier one has."""
+    edited = without_repeated_lines(read_corpus(spark, base_dir, "documents"), min_words=50)
+    return edited.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
+def page_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The record of every page in WARC archives, read back and in capture order."""
+    archives = write_archives(read_corpus(spark, base_dir, "pages"))
+    return capture_history(read_captures(spark, archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+URL_RULES = [
+    UrlRule("allow", "com/"),
+    UrlRule("block", "example.com/en/"),
+    UrlRule("allow", "www.example.com/en/"),
+    UrlRule("block", "net/es/"),
+    UrlRule("block", "net/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the URL of every page may be crawled, and by which rule."""
+    pages = read_corpus(spark, base_dir, "pages").select("page_id", "url")
+    return judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

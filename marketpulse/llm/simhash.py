@@ -167,20 +167,41 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_duplicate_groups(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Fingerprint and group of every document: ``doc_id, fingerprint (long), component_id``.
+def grouped_documents(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """``doc_id, version, fingerprint, component, component_id`` of every document.
 
-    ``component_id`` is the smallest id in the group that linked fingerprints form. Null
-    and empty texts have fingerprint 0 and are linked like any other. Rows keep their
-    number; a row without an id belongs to a group but never names it.
+    ``version`` is a hash of the text. ``component`` names the group by one of its
+    fingerprints and ``component_id`` by its smallest id.
     """
-    marked = saved(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
+    marked = saved(
+        documents.select("doc_id", F.xxhash64("text").alias("version"), fingerprint(F.col("text"), shingle).alias("fingerprint")),
+        "fingerprints",
+    )
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(fingerprint_links(classes, distance))
     joined = classes.join(groups, classes["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     named = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(joined.join(named, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    return marked.join(joined.join(named, "component").drop("first_id"), "fingerprint").select(
+        "doc_id", "version", "fingerprint", "component", "component_id"
     )
+
+
+def near_duplicate_groups(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """Fingerprint and group of every document: ``doc_id, fingerprint (long), component_id``.
+
+    ``component_id`` is the smallest id in the group that linked fingerprints form. Null
+    and empty texts have fingerprint 0 and are linked like any other. Rows keep their
+    number; a row without an id belongs to a group but never names it.
+    """
+    return grouped_documents(documents, shingle, distance).select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of ``documents`` for each group: that with the smallest id, rows without an id last."""
+    groups = grouped_documents(documents, shingle, distance)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"))
+    kept = first.select(F.struct("first.doc_id", "first.version").alias("_row"))
+    marked = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(documents.columns)
