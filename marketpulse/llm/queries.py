@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.decontaminate import benchmark_hits
+from marketpulse.llm.language_model import language_model_scores
 from marketpulse.llm.line_dedup import without_repeated_lines
 from marketpulse.llm.packing import packed_pieces
 from marketpulse.llm.quality import fit_quality_model, quality_score
@@ -102,3 +103,12 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether the URL of every page may be crawled, and by which rule."""
     pages = read_corpus(spark, base_dir, "pages").select("page_id", "url")
     return judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    learns = F.coalesce(id_remainder(7) != 2, F.lit(True))
+    scores = language_model_scores(read_corpus(spark, base_dir, "documents").withColumn("learns", learns))
+    return scores.select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
