@@ -13,6 +13,7 @@ from marketpulse.llm.line_dedup import without_repeated_lines
 from marketpulse.llm.packing import packed_pieces
 from marketpulse.llm.quality import fit_quality_model, quality_score
 from marketpulse.llm.quality_rules import judged_documents
+from marketpulse.llm.repeated_text import without_repeated_text
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.llm.storage import read_corpus
 from marketpulse.llm.url_filter import UrlRule, judged_urls
@@ -112,3 +113,15 @@ def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    edited = without_repeated_text(read_corpus(spark, base_dir, "documents"), length=50)
+    return edited.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
