@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 16 << 20
 _CODEC = pa.Codec("zstd", 1)
+_TEXT_CODEC = pa.Codec("zstd", 9)  # for what is compressed once and moved several times
 
 
 def pack(values: np.ndarray) -> bytes:
     """An array of integers as compressed bytes, those of equal weight together."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + _CODEC.compress(planes, asbytes=True)
+    codec = _TEXT_CODEC if values.itemsize == 1 else _CODEC
+    return len(planes).to_bytes(8, "little") + codec.compress(planes, asbytes=True)
 
 
 def unpack(data: bytes, dtype: type) -> np.ndarray:

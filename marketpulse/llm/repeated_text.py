@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from marketpulse.llm.chunks import COUNT_SCHEMA, KEY_COUNTS, chunks_of, key_count_rows, key_totals, mixed, pack, sliced, totals_of, unpack
 from marketpulse.llm.storage import saved
 
+KEY_BITS = np.uint64((1 << 64) - (1 << 16))  # 48 bits: keys only select, so that a rare collision does no harm
 INNER = 20  # length of the hashed strings inside a string
 BLOCK_BYTES = 1 << 20
 KEYS_PER_SLICE = 2_000_000
@@ -32,7 +33,7 @@ STRINGS_PER_SLICE = 400_000
 NO_ID = np.iinfo(np.int64).max  # orders documents without an id after all others
 
 TEXTS = "chunk long, doc_ids array<long>, sizes array<int>, text binary"
-STRETCHES = "slice int, chunk long, starts binary, counts binary, ids binary, text binary"
+STRETCHES = "slice int, chunk long, starts binary, counts binary, ids binary, text binary, settled_starts binary, settled_counts binary"
 FOUND = "chunk long, starts binary, counts binary"
 REMOVED = "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary"
 
@@ -85,7 +86,8 @@ def stretches(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndar
         parts.append((keys[first], at[first], np.diff(np.append(first, len(at))), doc[first]))
     if not parts:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
-    return tuple(np.concatenate(p) for p in zip(*parts))
+    keys, *places = (np.concatenate(p) for p in zip(*parts))
+    return mixed(keys) & KEY_BITS, *places
 
 
 def without_copies(text: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -251,7 +253,6 @@ def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, _, _, docs = stretches(unpack(row["text"], np.uint8), np.array(row["sizes"], np.int64), length)
-                keys = mixed(keys)
                 order = np.lexsort((docs, keys))
                 keys, docs = keys[order], docs[order]
                 distinct, first, copies = np.unique(keys, return_index=True, return_counts=True)
@@ -264,7 +265,6 @@ def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
         """Stretches of a chunk whose key other documents have too, and which of them are settled here."""
         text, sizes = unpack(row["text"], np.uint8), np.array(row["sizes"], np.int64)
         keys, starts, counts, docs = stretches(text, sizes, length)
-        keys = mixed(keys)
         distinct, place = np.unique(keys, return_inverse=True)
         common = (totals_of(totals, 0) > 1)[place] if len(keys) else np.zeros(0, bool)
         keys, starts, counts, ids = keys[common], starts[common], counts[common], row_ids(row)[docs[common]]
@@ -274,18 +274,19 @@ def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
         rows = []
         for row in left.to_pylist():
             text, keys, starts, counts, ids, open_ = local(row, right)
-            # Slice -1 carries what is settled in the chunk itself.
-            rows.append({"slice": -1, "chunk": row["chunk"], "starts": pack(starts[~open_]), "counts": pack(counts[~open_]), "ids": b"", "text": b""})
+            # What is settled in the chunk itself travels with its first open stretches.
+            settled = {"settled_starts": pack(starts[~open_]), "settled_counts": pack(counts[~open_])}
             order = np.flatnonzero(open_)[np.argsort(keys[open_], kind="stable")]
             for number, part in sliced(keys[order], text_slices):
                 s, c = starts[order[part]], counts[order[part]]
                 rows.append({
                     "slice": number, "chunk": row["chunk"], "starts": pack(s), "counts": pack(c), "ids": pack(ids[order[part]]),
-                    "text": pack(gathered(text, s, c + length - 1)),
+                    "text": pack(gathered(text, s, c + length - 1)), **settled,
                 })
-        return pa.Table.from_pylist(rows, pa.schema([("slice", pa.int32()), ("chunk", pa.int64()), *((n, pa.binary()) for n in ("starts", "counts", "ids", "text"))]))
+                settled = {"settled_starts": None, "settled_counts": None}
+        return pa.Table.from_pylist(rows, pa.schema([("slice", pa.int32()), ("chunk", pa.int64()), *((n, pa.binary()) for n in ("starts", "counts", "ids", "text", "settled_starts", "settled_counts"))]))
 
-    met = saved(chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(sent, STRETCHES), "stretches")
+    met = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(sent, STRETCHES)
 
     def judged(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -301,10 +302,11 @@ def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
             begin, run = ranges(found[low:high], at)
             out.append({"chunk": row["chunk"], "starts": pack(begin), "counts": pack(run)})
             low = high
+            if row["settled_starts"] is not None:
+                out.append({"chunk": row["chunk"], "starts": row["settled_starts"], "counts": row["settled_counts"]})
         return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("starts", pa.binary()), ("counts", pa.binary())]))
 
-    settled = met.where("slice = -1").select("chunk", "starts", "counts")
-    found = settled.unionByName(met.where("slice >= 0").groupBy("slice").applyInArrow(judged, FOUND))
+    found = met.groupBy("slice").applyInArrow(judged, FOUND)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
