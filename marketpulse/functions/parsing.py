@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# ``\z`` is the very end of the text; ``$`` would also match before a final line break.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SURROUNDING_SPACE_PATTERN = r"^\s+|\s+$"
 # White space removed around counts: space, tab, line feed, carriage return, form feed and
 # vertical tab.

@@ -60,3 +60,53 @@ def cohort_days_to_first_offer(homes: DataFrame, offers: DataFrame) -> DataFrame
         )
         .orderBy(*cohort_order())
     )
+
+
+def accepted_offer_to_list_price(homes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Accepted offers, and the mean and median of offer over list price, per month and market.
+
+    An offer is compared with every distinct market and list price stored for its home.
+    """
+    accepted = offers.where((F.col("offer_status") == "accepted") & F.col("offer_price").isNotNull())
+    accepted = accepted.select("offer_id", "home_id", F.date_format("offer_at", "yyyy-MM").alias("offer_month"), "offer_price").distinct()
+    listed = homes.where(F.col("list_date").isNotNull() & (F.col("list_price") > 0)).select("home_id", "market_name", "list_price").distinct()
+    ratio = F.col("offer_price") / F.col("list_price")
+    return (
+        accepted.join(listed, "home_id")
+        .groupBy("offer_month", "market_name")
+        .agg(
+            F.count_distinct("offer_id").alias("accepted_offers"),
+            F.avg(ratio).alias("mean_price_ratio"),
+            F.median(ratio).alias("median_price_ratio"),
+        )
+    )
+
+
+def visit_feed_reconciliation(clean: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Visits reported in the feed and distinct visit events per month and zip code.
+
+    A visit counts for every zip code under which its home was listed by the day of the
+    visit. Homes are reduced to their first list date per zip before the join.
+    """
+    month = lambda c: F.trunc(c, "month").alias("period_start")
+    feed = clean.where(F.col("zip_code").isNotNull()).groupBy(month("date"), "zip_code").agg(
+        F.coalesce(F.sum(F.col("od_home_visits").cast("double")), F.lit(0.0)).alias("feed_visits")
+    )
+    listed = homes.where(F.col("list_date").isNotNull() & F.col("zip_code").isNotNull() & F.col("home_id").isNotNull())
+    listed = listed.groupBy("home_id", "zip_code").agg(F.min("list_date").alias("first_listed"))
+    events = (
+        visits.select("visit_id", "home_id", F.to_date("visited_at").alias("day"))
+        .join(listed, "home_id")
+        .where(F.col("first_listed") <= F.col("day"))
+        .groupBy(month("day"), "zip_code")
+        .agg(F.count_distinct("visit_id").alias("event_visits"))
+    )
+    both = feed.join(events, ["period_start", "zip_code"], "full").fillna(0, ["feed_visits", "event_visits"])
+    return both.select(
+        "period_start",
+        F.date_format("period_start", "yyyy-MM").alias("period"),
+        "zip_code",
+        "feed_visits",
+        "event_visits",
+        F.when(F.col("feed_visits") != 0, F.col("event_visits") / F.col("feed_visits")).alias("events_per_reported_visit"),
+    )

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.sources.sinks import stored
+
 
 def month_index(date_col: str = "period_start"):
     return (F.year(date_col) * 12 + F.month(date_col) - 1).cast("double")
@@ -22,24 +24,27 @@ def month_index(date_col: str = "period_start"):
 def linear_trend_forecast(
     trend: DataFrame, by: Sequence[str], metrics: Sequence[str], horizon: int = 3
 ) -> DataFrame:
-    """Forecast ``horizon`` months after each series' last month.
+    """Forecast the ``horizon`` months after the last month of ``trend``.
+
+    All series are forecast for the same months, also those whose last months have no finite
+    value. A series without any finite value keeps its rows, with a null forecast.
 
     Returns ``(*by, metric, horizon, period_start, period, forecast, fitted_months,
     slope, intercept)``.
     """
     by = list(by)
     long = trend.unpivot(["period_start", *by], list(metrics), "metric", "value")
-    usable = long.where(
-        F.col("value").isNotNull() & ~F.isnan("value") & (F.abs(F.col("value")) != float("inf"))
-    ).withColumn("t", month_index())
-    fit = usable.groupBy(*by, "metric").agg(
+    finite = F.when(~F.isnan("value") & (F.abs(F.col("value")) != float("inf")), F.col("value"))
+    fit = long.withColumn("t", month_index()).withColumn("value", finite).groupBy(*by, "metric").agg(
         F.regr_slope("value", "t").alias("slope"),
         F.regr_intercept("value", "t").alias("intercept"),
-        F.count(F.lit(1)).alias("fitted_months"),
+        F.count("value").alias("fitted_months"),
         F.avg("value").alias("mean_value"),
         F.max("period_start").alias("last_period_start"),
-        F.max("t").alias("last_t"),
     )
+    fit = stored(fit, "fitted_series")
+    last = fit.select(F.max("last_period_start")).scalar()
+    fit = fit.withColumn("last_period_start", last).withColumn("last_t", month_index("last_period_start"))
     steps = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     predicted = F.coalesce(
         F.col("intercept") + F.col("slope") * (F.col("last_t") + F.col("horizon")), F.col("mean_value")
@@ -51,7 +56,7 @@ def linear_trend_forecast(
         F.col("horizon").cast("int").alias("horizon"),
         start.alias("period_start"),
         F.date_format(start, "yyyy-MM").alias("period"),
-        F.greatest(predicted, F.lit(0.0)).alias("forecast"),
+        F.when(predicted.isNotNull(), F.greatest(predicted, F.lit(0.0))).alias("forecast"),
         F.col("fitted_months").cast("bigint").alias("fitted_months"),
         "slope",
         "intercept",

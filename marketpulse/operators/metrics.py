@@ -11,16 +11,22 @@ from marketpulse.functions.ratios import ieee_ratio
 from marketpulse.schemas import MEASURES, METRICS
 
 
-def daily_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts summed per date and split keys; an all-null sum is 0.
+def daily_totals(rows: DataFrame, by: Sequence[str] = (), count: str | None = None) -> DataFrame:
+    """Counts summed per date and split keys, as doubles; an all-null sum is 0.
 
+    Sums are exact in 64-bit integers; only a sum beyond their range is added up in doubles.
+    ``count`` names a column for the number of rows.
     Rows with a null split key are dropped: they belong to no segment.
     """
     keyed = rows
     for b in by:
         keyed = keyed.where(F.col(b).isNotNull())
     return keyed.groupBy("date", *by).agg(
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES]
+        *[
+            F.coalesce(F.try_sum(m).cast("double"), F.sum(F.col(m).cast("double")), F.lit(0.0)).alias(m)
+            for m in MEASURES
+        ],
+        *([F.count(F.lit(1)).alias(count)] if count else []),
     )
 
 

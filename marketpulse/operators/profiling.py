@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.schemas import MEASURES
+from marketpulse.sources.sinks import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -134,18 +135,27 @@ def segment_grid(clean: DataFrame) -> DataFrame:
     The full product of distinct bands and zips, including pairs never seen together.
     Each distinct zip row expands into the short band list; no join is needed.
     """
-    return _distinct_non_null(clean, "zip_code").select(
-        F.explode(_band_list(clean)).alias("price_band"), "zip_code"
-    )
+    pairs = stored(clean.select("price_band", "zip_code").distinct(), "segments")
+    return _grid_of(pairs)
+
+
+def _grid_of(pairs: DataFrame) -> DataFrame:
+    return _distinct_non_null(pairs, "zip_code").select(F.explode(_band_list(pairs)).alias("price_band"), "zip_code")
+
+
+def selected_segment_grid(clean: DataFrame, zip_codes: Sequence[str]) -> DataFrame:
+    """Every stored price band with each chosen zip code, whether or not a row has the pair."""
+    bands = _distinct_non_null(clean, "price_band")
+    return bands.select("price_band", F.explode(F.array(*[F.lit(z) for z in zip_codes])).alias("zip_code"))
 
 
 def common_segment_dates(clean: DataFrame, dimension: str = "zip_code") -> DataFrame:
     """Dates on which every distinct value of ``dimension`` has at least one row."""
-    keyed = clean.where(F.col(dimension).isNotNull())
+    keyed = stored(clean.where(F.col(dimension).isNotNull()).select("date", dimension).distinct(), "segment_dates")
     segments = keyed.select(F.count_distinct(dimension)).scalar()
     return (
         keyed.groupBy("date")
-        .agg(F.count_distinct(dimension).alias("_segments"))
+        .agg(F.count(F.lit(1)).alias("_segments"))
         .where(F.col("_segments") == segments)
         .select("date")
     )
@@ -158,9 +168,10 @@ def missing_segment_days(clean: DataFrame) -> DataFrame:
     band list and the day sequence (both bounded: a handful of bands and the calendar
     span), then anti-joined with the rows present.
     """
+    clean = stored(clean.select("date", "price_band", "zip_code"), "segment_days")
     first_day = clean.select(F.min("date")).scalar()
     last_day = clean.select(F.max("date")).scalar()
-    grid = segment_grid(clean).select(
+    grid = _grid_of(clean).select(
         F.explode(F.sequence(first_day, last_day)).alias("date"), "price_band", "zip_code"
     )
     present = clean.where(

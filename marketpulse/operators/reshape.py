@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark's own upper bound on pivot values; a wider table is not a useful chart.
-MAX_PIVOT_VALUES = 10_000
-
-
 def series_long(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per id tuple and metric: ``(*ids, metric, value)``."""
     return df.unpivot(list(ids), list(metrics), "metric", "value")
@@ -18,43 +14,29 @@ def series_long(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> Da
 
 def pivot_segments(
     trend: DataFrame,
-    segment: str,
+    segment: str | Sequence[str],
     metrics: Sequence[str],
+    values: Sequence[str | tuple[str, ...]],
     ids: Sequence[str] = ("period_start", "period"),
-    values: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One column per segment value and metric, named ``{metric}_{segment value}``.
+    """One column per named segment and metric, ``{metric}_{segment value}``.
 
-    Columns come segment first (all metrics of the first segment, then the next), in the
-    order of ``values`` or sorted. Without ``values`` the distinct segments are read first
-    (a bounded list; more than ``MAX_PIVOT_VALUES`` is an error). A listed segment with no
-    rows becomes all-null columns.
+    ``segment`` is one column, or several whose values together name a segment, such as
+    price band and zip code: ``{metric}_{band}_{zip}``. Columns come segment first (all
+    metrics of the first of ``values``, then of the next). A named segment without rows
+    becomes all-null columns; other segments are left out.
     """
-    if values is None:
-        found = (
-            trend.where(F.col(segment).isNotNull())
-            .select(segment)
-            .distinct()
-            .orderBy(segment)
-            .limit(MAX_PIVOT_VALUES + 1)
-            .collect()
-        )
-        if len(found) > MAX_PIVOT_VALUES:
-            raise ValueError(f"more than {MAX_PIVOT_VALUES} values of {segment!r} to pivot")
-        values = [r[0] for r in found]
-    values = list(values)
+    keys = [segment] if isinstance(segment, str) else list(segment)
+    named = [(v,) if isinstance(v, str) else tuple(v) for v in values]
     # Pivot on the position of the value, so labels holding spaces, dots or '$' never
     # reach a column name before the final rename.
-    position = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(segment)).cast("int")
+    places = F.create_map(*[x for i, v in enumerate(named) for x in (F.array(*map(F.lit, v)), F.lit(i))])
     wide = (
-        trend.withColumn("_segment", position)
+        trend.withColumn("_segment", F.try_element_at(places, F.array(*keys)))
         .groupBy(*ids)
-        .pivot("_segment", list(range(1, len(values) + 1)))
+        .pivot("_segment", list(range(len(named))))
         .agg(*[F.first(m).alias(m) for m in metrics])
     )
-    renamed = [F.col(c) for c in ids]
-    for i, v in enumerate(values, start=1):
-        for m in metrics:
-            source = f"{i}_{m}" if len(metrics) > 1 else str(i)
-            renamed.append(F.col(f"`{source}`").alias(f"{m}_{v}"))
-    return wide.select(*renamed).orderBy(*ids)
+    source = (lambda i, m: f"{i}_{m}") if len(metrics) > 1 else (lambda i, m: str(i))
+    columns = [F.col(f"`{source(i, m)}`").alias("_".join([m, *v])) for i, v in enumerate(named) for m in metrics]
+    return wide.select(*ids, *columns).orderBy(*ids)

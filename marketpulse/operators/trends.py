@@ -22,6 +22,7 @@ from marketpulse.functions.ratios import nan_to_null
 from marketpulse.operators.metrics import daily_totals, with_performance_metrics
 from marketpulse.operators.selection import Selection, apply_selection
 from marketpulse.schemas import MEASURES, METRICS
+from marketpulse.sources.sinks import stored
 
 
 def align_segment_dates(daily: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,6 +34,7 @@ def align_segment_dates(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     if not by:
         return daily
+    daily = stored(daily, "segment_days")
     segments = daily.select(F.count_distinct(*[F.col(b) for b in by])).scalar()
     complete = (
         daily.groupBy("date")

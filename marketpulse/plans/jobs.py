@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.operators import activity, cohorts, forecast, ingest, profiling, propensity, quality, reports
+from marketpulse.operators import (
+    activity,
+    cohorts,
+    forecast,
+    ingest,
+    profiling,
+    propensity,
+    quality,
+    reports,
+    revisions,
+)
 from marketpulse.operators.metrics import daily_metrics as daily_metrics_of
 from marketpulse.operators.reshape import pivot_segments
 from marketpulse.operators.selection import Selection, explore_rows as explore
@@ -27,8 +37,8 @@ from marketpulse.schemas import (
     RAW_MARKET_DAILY,
 )
 from marketpulse.session import table_dir
-from marketpulse.sources.sinks import read_csv_folder, write_csv_folder, write_table
-from marketpulse.sources.tables import read_table
+from marketpulse.sources.sinks import read_csv_folder, stored, write_csv_folder, write_table
+from marketpulse.sources.tables import read_feed_csv, read_table
 
 # The three zip codes of the weekly comparison view and of the row explorer's example
 # selection.
@@ -77,7 +87,15 @@ def _visits(spark, base_dir):
 
 def load_market_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the raw feed, quarantine bad rows, write the clean table (latest per key)."""
-    raw = raw_feed(spark, base_dir)
+    return publish_feed(spark, raw_feed(spark, base_dir), base_dir)
+
+
+def ingest_feed_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """As :func:`load_market_daily`, from CSV files with header rows at ``csv_path``."""
+    return publish_feed(spark, read_feed_csv(spark, csv_path), csv_path)
+
+
+def publish_feed(spark: SparkSession, raw: DataFrame, base_dir: str) -> DataFrame:
     write_table(ingest.rejected_rows(raw), table_dir(spark, base_dir, "market_daily_quarantine"))
     path = table_dir(spark, base_dir, "market_daily_clean")
     write_table(ingest.clean_market_daily(raw), path)
@@ -172,8 +190,20 @@ def performance_trend_by_band_zip_monthly(spark: SparkSession, base_dir: str) ->
 
 def performance_trend_wide_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly ratios with one column per ratio and zip, on the dates all zips share."""
-    trend = performance_trend(clean_feed(spark, base_dir), by=["zip_code"], grain="monthly", align=True)
-    return pivot_segments(trend, "zip_code", METRICS)
+    trend = stored(performance_trend_aligned_by_zip_monthly(spark, base_dir), "aligned_zip_trend")
+    # One column set per zip, so their list has to be known; the long form has no such need.
+    zips = [r[0] for r in trend.select("zip_code").distinct().orderBy("zip_code").collect()]
+    return pivot_segments(trend, "zip_code", METRICS, zips)
+
+
+def performance_trend_aligned_by_zip_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly ratios per zip in rows, on the dates all zips share."""
+    return performance_trend(clean_feed(spark, base_dir), by=["zip_code"], grain="monthly", align=True)
+
+
+def monthly_ratio_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's conversion ratios as known one to six months after its start."""
+    return revisions.monthly_ratio_revisions(ingest.valid_rows(raw_feed(spark, base_dir)))
 
 
 # ---------------------------------------------------------------------------------------
@@ -307,6 +337,11 @@ def segment_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.segment_grid(clean_feed(spark, base_dir))
 
 
+def selected_segment_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every price band with each of three chosen zip codes."""
+    return profiling.selected_segment_grid(clean_feed(spark, base_dir), SELECTED_ZIPS)
+
+
 def common_segment_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.common_segment_dates(clean_feed(spark, base_dir), "zip_code")
 
@@ -375,6 +410,18 @@ def cohort_days_to_first_offer(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.cohort_days_to_first_offer(_homes(spark, base_dir), _offers(spark, base_dir))
 
 
+def accepted_offer_to_list_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What accepted offers pay relative to the list price, per month and market."""
+    return activity.accepted_offer_to_list_price(_homes(spark, base_dir), _offers(spark, base_dir))
+
+
+def visit_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits that the feed reports against recorded visit events, per month and zip."""
+    return activity.visit_feed_reconciliation(
+        clean_feed(spark, base_dir), _homes(spark, base_dir), _visits(spark, base_dir)
+    )
+
+
 def offer_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit an offer-propensity model on listed homes and score every listed home."""
     return propensity.score_offer_propensity(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,11 +70,28 @@ def source_key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def table_dir(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Stable location of written table ``name`` derived from input ``base_dir``."""
+def versions_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Folder that holds all versions of table ``name`` derived from input ``base_dir``."""
     return f"{shared_dir(spark)}/marketpulse/tables/{source_key(base_dir)}/{name}"
 
 
+def table_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """A fresh location for a new version of table ``name`` derived from input ``base_dir``.
+
+    No version is ever overwritten: frames that read an earlier one stay valid, and a write
+    that fails leaves the earlier ones as they are. Names of versions sort by time.
+    """
+    return f"{versions_dir(spark, base_dir, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, base_dir: str, name: str, marker: str = "_SUCCESS") -> str | None:
+    """Location of the newest complete version of a table: one that holds ``marker``."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(f"{versions_dir(spark, base_dir, name)}/*/{marker}")
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return max((f.getPath().toString().removesuffix(f"/{marker}") for f in files or []), default=None)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` (streaming checkpoints and sinks)."""
     return f"{shared_dir(spark)}/marketpulse/runs/{name}-{uuid.uuid4().hex[:12]}"

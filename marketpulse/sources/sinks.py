@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketpulse.session import run_dir
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Read-side null marker that never occurs in data: an unquoted empty field still reads as
 # null, while a quoted empty field ("") reads as the empty string.
@@ -18,9 +20,12 @@ NULL_MARKER = "\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
-def _csv_options() -> dict[str, str]:
+def csv_options() -> dict[str, str]:
     return {
         "header": "true",
+        # Text is kept as stored: white space around it is part of the value.
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "quote": '"',
         "escape": '"',
         "dateFormat": DATE_FORMAT,
@@ -32,7 +37,7 @@ def _csv_options() -> dict[str, str]:
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as CSV parts with a header row, replacing earlier output."""
     # An empty string is written as a quoted empty field, so it stays apart from null.
-    df.write.mode("overwrite").options(**_csv_options()).option("nullValue", "").option(
+    df.write.mode("overwrite").options(**csv_options()).option("nullValue", "").option(
         "emptyValue", '""'
     ).csv(path)
 
@@ -46,7 +51,7 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """
     return (
         spark.read.schema(schema)
-        .options(**_csv_options())
+        .options(**csv_options())
         .option("multiLine", "true")
         .option("nullValue", NULL_MARKER)
         .option("enforceSchema", "false")
@@ -55,6 +60,17 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back.
+
+    For results that several branches of one job start from, so that none of them reads
+    and cleans the inputs again.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any earlier version."""
     writer = df.write.mode("overwrite")

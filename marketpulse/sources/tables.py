@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.schemas import RAW_MARKET_DAILY, TABLE_SCHEMAS
+from marketpulse.sources.sinks import NULL_MARKER, csv_options
 
 
 def table_file(name: str) -> str:
@@ -32,15 +33,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the activity feed from CSV files with a header row.
+    """Read the activity feed from a CSV file, or a folder of files, with header rows.
+
+    Quoted fields may hold commas, quotes and line breaks; an empty field is null and a
+    quoted empty field is empty text. White space is kept. All files of a folder have their
+    columns in the same order.
 
     Every field is read as text (no inference) and columns are bound by their header
     names, so column order in the file does not matter. Missing columns fail; extra
     columns are dropped. ``received_at`` defaults to null text and is cast to a timestamp.
     """
     raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
+        spark.read.options(**csv_options())
+        .option("multiLine", "true")
+        .option("nullValue", NULL_MARKER)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)

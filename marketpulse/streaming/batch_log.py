@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_ID = "batch_id"
+HOME_BUCKET = "home_bucket"
+HOME_BUCKETS = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -24,9 +26,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write (or rewrite) the output of micro-batch ``batch_id`` under ``root``."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH_ID}={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write (or rewrite) the output of micro-batch ``batch_id`` under ``root``.
+
+    With ``partition_by``, readers that filter on that column open only its folders.
+    """
+    writer = df.repartition(partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    writer.mode("overwrite").parquet(f"{root}/{BATCH_ID}={batch_id}")
+
+
+def touched_values(df: DataFrame, column: str) -> list:
+    """Distinct non-null values of a partition column in a micro-batch: days or id buckets."""
+    return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
+
+
+def with_home_bucket(df: DataFrame) -> DataFrame:
+    """Adds the bucket of ``home_id`` by which logs of homes are partitioned."""
+    return df.withColumn(HOME_BUCKET, F.pmod(F.hash("home_id"), F.lit(HOME_BUCKETS)))
 
 
 def read_batches(
@@ -39,7 +55,7 @@ def read_batches(
     df = spark.read.schema(full).option("basePath", root).parquet(root)
     if up_to is not None:
         df = df.where(F.col(BATCH_ID) <= F.lit(up_to))
-    return df
+    return df.select(*full.fieldNames())
 
 
 def newest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,15 +16,15 @@ applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpulse.operators.ingest import latest_per_key, rejected_rows, valid_rows
 from marketpulse.operators.trends import performance_trend
 from marketpulse.plans.jobs import QUARANTINE_SCHEMA
 from marketpulse.schemas import MARKET_DAILY, METRICS, RAW_MARKET_DAILY
 from marketpulse.session import run_dir
-from marketpulse.sources.tables import table_file
-from marketpulse.streaming.batch_log import BATCH_ID, newest_per_key, read_batches, write_batch
-from marketpulse.streaming.source import file_stream, run_until_caught_up
+from marketpulse.streaming.batch_log import BATCH_ID, newest_per_key, read_batches, touched_values, write_batch
+from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -54,11 +54,11 @@ def run_feed_ingest(
         session = batch.sparkSession
         batch = batch.persist()
         write_batch(rejected_rows(batch), paths["quarantine"], batch_id)
-        write_batch(latest_per_key(valid_rows(batch)), paths["clean_log"], batch_id)
+        write_batch(latest_per_key(valid_rows(batch)), paths["clean_log"], batch_id, partition_by="date")
         if with_metrics:
-            touched = valid_rows(batch).select("date").distinct()
+            days = touched_values(valid_rows(batch), "date")
             log = read_batches(session, paths["clean_log"], MARKET_DAILY, up_to=batch_id).drop(BATCH_ID)
-            current = latest_per_key(log.join(touched, "date", "left_semi"))
+            current = latest_per_key(log.where(F.col("date").isin(days)))
             write_batch(performance_trend(current, grain="daily"), paths["metrics_log"], batch_id)
         batch.unpersist()
 
@@ -91,13 +91,15 @@ def _metrics_schema(spark: SparkSession):
 def stream_market_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed table into a fresh store and return the stored clean table."""
     root = run_dir(spark, "stream_market_daily")
-    run_feed_ingest(spark, base_dir, root, file_glob=table_file("market_daily"))
+    folder, glob = table_source(spark, base_dir, "market_daily")
+    run_feed_ingest(spark, folder, root, file_glob=glob)
     return stored_market_daily(spark, root)
 
 
 def stream_market_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the feed, keeping daily ratios current; return them after catching up."""
     root = run_dir(spark, "stream_market_daily_metrics")
-    run_feed_ingest(spark, base_dir, root, with_metrics=True, file_glob=table_file("market_daily"))
+    folder, glob = table_source(spark, base_dir, "market_daily")
+    run_feed_ingest(spark, folder, root, with_metrics=True, file_glob=glob)
     return current_daily_metrics(spark, root).select("period_start", "period", *METRICS)
 

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from marketpulse.operators.cohorts import COHORT, cohort_order, listed_home_cohorts, monthly_offer_percentage
 from marketpulse.schemas import LISTING_OFFERS
 from marketpulse.session import run_dir
-from marketpulse.sources.tables import read_table, table_file
+from marketpulse.sources.tables import read_table
 from marketpulse.streaming.batch_log import newest_per_key, read_batches, write_batch
-from marketpulse.streaming.source import file_stream, run_until_caught_up
+from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 OFFERED_SCHEMA = T.StructType([T.StructField("home_id", T.LongType())])
 PERCENTAGE_SCHEMA = T.StructType(
@@ -64,5 +64,6 @@ def offer_percentage_current(spark: SparkSession, root: str) -> DataFrame:
 def stream_offer_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_offer_percentage")
     homes = read_table(spark, base_dir, "homes")
-    run_offer_percentage(spark, base_dir, homes, root, file_glob=table_file("listing_offers"))
+    folder, glob = table_source(spark, base_dir, "listing_offers")
+    run_offer_percentage(spark, folder, homes, root, file_glob=glob)
     return offer_percentage_current(spark, root)

@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketpulse.sources.tables import table_file, table_path
+
+
+def table_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern under which the files of landing table ``name`` appear.
+
+    A table stored as a folder of part files is that folder. A table of a single file is
+    picked by its name from the landing folder, as a stream cannot read a file path.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return table_path(base_dir, name), None
+    return base_dir, table_file(name)
+
 
 def file_stream(
     spark: SparkSession,

@@ -1,9 +1,7 @@
 """Streaming jobs over the visit events.
 
-- Deduplication: the built-in stateful ``dropDuplicatesWithinWatermark`` on ``visit_id``
-  with a watermark on ``ingested_at`` (the arrival time; a redelivered copy carries the
-  original's values, so it is either deduplicated in state or already behind the
-  watermark), written through the exactly-once file sink.
+- Deduplication: each micro-batch adds the visits that the clean table lacks. The table is
+  partitioned by visit day, which copies share, so only the days of the batch are read.
 - Daily visit counts and first-week visitors: each micro-batch appends its events to a
   visit log and recomputes exactly the groups it touched (visit day and channel, or
   visited home) from the whole log, so late events update the day or home they belong
@@ -19,12 +17,20 @@ from pyspark.sql import types as T
 from marketpulse.operators.cohorts import COHORT, cohort_order, first_week_visitors_per_home
 from marketpulse.schemas import HOME_VISITS
 from marketpulse.session import run_dir
-from marketpulse.sources.tables import read_table, table_file
-from marketpulse.streaming.batch_log import newest_per_key, read_batches, write_batch
-from marketpulse.streaming.source import file_stream, run_until_caught_up
+from marketpulse.sources.tables import read_table
+from marketpulse.streaming.batch_log import (
+    HOME_BUCKET,
+    newest_per_key,
+    read_batches,
+    touched_values,
+    with_home_bucket,
+    write_batch,
+)
+from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 VISIT_COLUMNS = [f.name for f in HOME_VISITS.fields]
 VISIT_LOG_SCHEMA = T.StructType([*HOME_VISITS.fields, T.StructField("visit_date", T.DateType())])
+HOME_LOG_SCHEMA = T.StructType([*HOME_VISITS.fields, T.StructField(HOME_BUCKET, T.IntegerType())])
 DAILY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("visit_date", T.DateType()),
@@ -47,26 +53,29 @@ def run_visit_dedupe(
     spark: SparkSession,
     source: str,
     root: str,
-    watermark: str = "1 day",
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Write each ``visit_id`` once to the clean visits table under ``root``."""
-    # Watermarks need a zone-aware timestamp; the arrival time is cast only to track
-    # event-time progress and is dropped again before writing.
-    stream = (
-        file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
-        .withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrival", watermark)
-        .dropDuplicatesWithinWatermark(["visit_id"])
-        .select(*VISIT_COLUMNS)
-    )
-    writer = stream.writeStream.format("parquet").option("path", f"{root}/table").outputMode("append")
-    run_until_caught_up(writer, f"{root}/_checkpoint")
+    """Write each ``visit_id`` once to the clean visits table under ``root``.
+
+    Copies share their visit day, so a micro-batch is compared with the stored visits of
+    its own days only, however late or out of order it arrives.
+    """
+    table = f"{root}/table"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*VISIT_COLUMNS, F.to_date("visited_at").alias("visit_date")).dropDuplicates(["visit_id"])
+        days = touched_values(rows, "visit_date")
+        stored = read_batches(batch.sparkSession, table, VISIT_LOG_SCHEMA, up_to=batch_id - 1)
+        new = rows.join(stored.where(F.col("visit_date").isin(days)).select("visit_id"), "visit_id", "left_anti")
+        write_batch(new.select(*VISIT_COLUMNS, "visit_date"), table, batch_id, partition_by="visit_date")
+
+    stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def clean_visits(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(HOME_VISITS).parquet(f"{root}/table")
+    return read_batches(spark, f"{root}/table", VISIT_LOG_SCHEMA).select(*VISIT_COLUMNS)
 
 
 def run_daily_visit_counts(
@@ -82,9 +91,10 @@ def run_daily_visit_counts(
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.select(*VISIT_COLUMNS, F.to_date("visited_at").alias("visit_date")).distinct()
-        write_batch(rows, visit_log, batch_id)
+        write_batch(rows, visit_log, batch_id, partition_by="visit_date")
         touched = rows.select("visit_date", "channel").distinct()
         log = read_batches(session, visit_log, VISIT_LOG_SCHEMA, up_to=batch_id)
+        log = log.where(F.col("visit_date").isin(touched_values(rows, "visit_date")))
         cond = (log["visit_date"] == touched["visit_date"]) & log["channel"].eqNullSafe(touched["channel"])
         counts = (
             log.join(touched, cond, "left_semi")
@@ -122,10 +132,11 @@ def run_first_week_visitors(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.where(F.col("home_id").isNotNull()).select(*VISIT_COLUMNS).distinct()
-        write_batch(rows, visit_log, batch_id)
+        rows = with_home_bucket(batch.where(F.col("home_id").isNotNull()).select(*VISIT_COLUMNS).distinct())
+        write_batch(rows, visit_log, batch_id, partition_by=HOME_BUCKET)
         touched = rows.select("home_id").distinct()
-        log = read_batches(session, visit_log, HOME_VISITS, up_to=batch_id).join(touched, "home_id", "left_semi")
+        log = read_batches(session, visit_log, HOME_LOG_SCHEMA, up_to=batch_id)
+        log = log.where(F.col(HOME_BUCKET).isin(touched_values(rows, HOME_BUCKET))).join(touched, "home_id", "left_semi")
         write_batch(first_week_visitors_per_home(homes, log), per_home_log, batch_id)
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
@@ -145,18 +156,21 @@ def first_week_unique_visitors_current(spark: SparkSession, root: str) -> DataFr
 def stream_dedupe_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the visits table through deduplication; return the clean visits table."""
     root = run_dir(spark, "stream_dedupe_visits")
-    run_visit_dedupe(spark, base_dir, root, file_glob=table_file("home_visits"))
+    folder, glob = table_source(spark, base_dir, "home_visits")
+    run_visit_dedupe(spark, folder, root, file_glob=glob)
     return clean_visits(spark, root)
 
 
 def stream_daily_visit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_daily_visit_counts")
-    run_daily_visit_counts(spark, base_dir, root, file_glob=table_file("home_visits"))
+    folder, glob = table_source(spark, base_dir, "home_visits")
+    run_daily_visit_counts(spark, folder, root, file_glob=glob)
     return daily_visit_counts(spark, root)
 
 
 def stream_first_week_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_first_week_visitors")
     homes = read_table(spark, base_dir, "homes")
-    run_first_week_visitors(spark, base_dir, homes, root, file_glob=table_file("home_visits"))
+    folder, glob = table_source(spark, base_dir, "home_visits")
+    run_first_week_visitors(spark, folder, homes, root, file_glob=glob)
     return first_week_unique_visitors_current(spark, root)

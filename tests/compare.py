@@ -20,9 +20,7 @@ def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+        return "NaN" if math.isnan(v) else v  # never equal to null
     if isinstance(v, dt.datetime):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from marketpulse.operators.forecast import linear_trend_forecast
-from marketpulse.plans import jobs
+from marketpulse.operators.cohorts import first_week_visitors_per_home
+from marketpulse.operators.propensity import score_offer_propensity
+from marketpulse.sources.tables import read_table
 
 
 def test_linear_forecast_matches_least_squares(spark):
@@ -24,8 +26,24 @@ def test_linear_forecast_matches_least_squares(spark):
     assert out[("B", 1)]["forecast"] == pytest.approx(0.2)
 
 
-def test_propensity_model_beats_the_prior_on_held_out_homes(spark, data_dir):
-    scored = jobs.offer_propensity_model(spark, f"{data_dir}/sf0.01")
+def test_forecast_starts_after_the_last_month_of_the_feed(spark):
+    months = [dt.date(2024, m, 1) for m in range(1, 5)]
+    rows = [(d, z, y) for z, ys in {"A": [0.1, 0.2, 0.3, float("inf")], "B": [None] * 4}.items() for d, y in zip(months, ys)]
+    trend = spark.createDataFrame(rows, "period_start date, zip_code string, r double")
+    out = {r["zip_code"]: r for r in linear_trend_forecast(trend, ["zip_code"], ["r"], horizon=1).collect()}
+    assert (out["A"]["period"], out["A"]["fitted_months"]) == ("2024-05", 3)
+    assert out["A"]["forecast"] == pytest.approx(0.5)
+    assert out["B"]["period"] == "2024-05" and out["B"]["forecast"] is None
+
+
+def test_propensity_model_beats_the_prior_where_offers_follow_visits(spark, data_dir):
+    homes, offers, visits = (
+        read_table(spark, f"{data_dir}/sf0.01", t) for t in ("homes", "listing_offers", "home_visits")
+    )
+    # Made-up offers: every home with two or more visitors in its first week gets one.
+    busy = first_week_visitors_per_home(homes, visits).where("unique_visitors_7_days >= 2").select("home_id").distinct()
+    offers = offers.join(busy, "home_id", "right").select(*offers.columns)
+    scored = score_offer_propensity(homes, offers, visits)
     held = scored.where("is_holdout").select("received_offer", "offer_probability").toPandas()
     assert len(held) > 100
     y, p = held["received_offer"].to_numpy(), held["offer_probability"].to_numpy()
@@ -33,4 +51,4 @@ def test_propensity_model_beats_the_prior_on_held_out_homes(spark, data_dir):
     prior = y.mean()
     model_loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     prior_loss = -np.mean(y * np.log(prior) + (1 - y) * np.log(1 - prior))
-    assert model_loss <= prior_loss * 1.02
+    assert model_loss < prior_loss * 0.7

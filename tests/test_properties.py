@@ -33,7 +33,8 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
 def test_pivot_then_unpivot_restores_aligned_series(spark, odd_dir):
     clean = clean_market_daily(read_table(spark, odd_dir, "market_daily"))
     trend = performance_trend(clean, by=["zip_code"], metrics=["od_contract_to_listing_ratio"])
-    wide = pivot_segments(trend, "zip_code", ["od_contract_to_listing_ratio"])
+    values = sorted(r[0] for r in trend.select("zip_code").distinct().collect())
+    wide = pivot_segments(trend, "zip_code", ["od_contract_to_listing_ratio"], values)
     zips = [c.removeprefix("od_contract_to_listing_ratio_") for c in wide.columns[2:]]
     long = wide.unpivot(["period_start", "period"], wide.columns[2:], "column", "value").select(
         "period_start", "period", F.regexp_extract("column", "_([^_]+)$", 1).alias("zip_code"), "value"

@@ -98,6 +98,31 @@ def test_visit_streams_restart(spark, base, tmp_path):
     ) == []
 
 
+def test_visits_landing_newest_first_are_all_kept(spark, base, tmp_path):
+    raw = read_table(spark, base, "home_visits")
+    staged, landing = split_landing(table_path(base, "home_visits"), "ingested_at", tmp_path)
+    root = str(tmp_path / "dedupe")
+    for path in reversed(staged):
+        move([path], landing)
+        visits.run_visit_dedupe(spark, str(landing), root)
+    assert diff_rows(visits.clean_visits(spark, root).collect(), dedupe_by_id(raw, "visit_id").collect()) == []
+
+
+def test_streams_read_tables_stored_as_folders(spark, base, tmp_path):
+    for name, order in (("market_daily", "received_at"), ("home_visits", "ingested_at"), ("listing_offers", "offer_at")):
+        land(table_path(base, name), order, str(tmp_path / f"{name}.parquet"), 3)
+    land(table_path(base, "homes"), "updated_at", str(tmp_path / "homes.parquet"), 2)
+    for job in (
+        feed.stream_market_daily,
+        feed.stream_market_daily_metrics,
+        visits.stream_dedupe_visits,
+        visits.stream_daily_visit_counts,
+        visits.stream_first_week_visitors,
+        offers.stream_offer_percentage,
+    ):
+        assert diff_rows(job(spark, str(tmp_path)).collect(), job(spark, base).collect()) == [], job.__name__
+
+
 def test_offer_stream_restart_keeps_cohorts_without_offers(spark, base, tmp_path):
     raw = read_table(spark, base, "listing_offers")
     homes = read_table(spark, base, "homes")
