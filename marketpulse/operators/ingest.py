@@ -86,13 +86,15 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, order_by: str = "received_at", keys: Sequence[str] = FEED_KEY) -> DataFrame:
     """One row per key: the one with the greatest ``order_by``.
 
-    Every field follows the same order over the same rows, so all of them come from one row
-    even where several are tied on ``order_by``. The buffers have a fixed width, which
-    keeps the aggregation in hash tables instead of sorting the feed.
+    The maximum of a struct led by ``order_by`` picks one whole row; among rows tied on
+    ``order_by`` the remaining fields break the tie. So the choice never mixes fields of
+    different rows and is the same in every job and run.
     """
     others = [c for c in rows.columns if c not in keys and c != order_by]
-    newest = [F.max_by(c, order_by).alias(c) for c in others]
-    return rows.groupBy(*keys).agg(*newest, F.max(order_by).alias(order_by)).select(*rows.columns)
+    best = F.max(F.struct(order_by, *others)).alias("_best")
+    return rows.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in [order_by, *others]]
+    ).select(*rows.columns)
 
 
 def clean_market_daily(raw: DataFrame) -> DataFrame:
