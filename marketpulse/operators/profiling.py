@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.schemas import MEASURES
@@ -46,43 +46,69 @@ def measure_bounds(clean: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     return clean.agg(*aggs).select(F.inline(rows))
 
 
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = QUARTILES) -> DataFrame:
+    """``(column_name, quantiles)`` of double columns, interpolated between neighbouring values.
+
+    Distinct values are counted, sorted into ranges and numbered range by range, so no
+    task holds more than one range however many distinct values there are.
+    """
+    values = rows.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Written once, as the ranges are drawn from a sample.
+    counts = stored(
+        counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()), "value_counts"
+    )
+    by_column = Window.partitionBy("column_name")
+    parts = counts.groupBy("column_name", "part").agg(F.sum("n").alias("in_part"))
+    parts = parts.select(
+        "column_name",
+        "part",
+        (F.sum("in_part").over(by_column.orderBy("part")) - F.col("in_part")).alias("before"),
+        F.sum("in_part").over(by_column).alias("total"),
+    )
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value"))
+    ranked = counts.join(parts, ["column_name", "part"]).withColumn("last", last)
+
+    def value_at(rank):
+        return F.max(F.when((rank >= F.col("last") - F.col("n")) & (rank < F.col("last")), F.col("value")))
+
+    picked = []
+    for q in quantiles:
+        place = F.lit(q) * (F.col("total") - 1)
+        share = F.max(place - F.floor(place))
+        picked.append(value_at(F.floor(place)) * (1 - share) + value_at(F.ceil(place)) * share)
+    return ranked.groupBy("column_name").agg(F.array(*picked).alias("quantiles"))
+
+
 def summary_statistics(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of the date and each count.
 
     Dates are summarised as days since 1970-01-01 and get no deviation. Quartiles use
-    linear interpolation between order statistics. One global aggregation computes all
-    columns at once.
+    linear interpolation between order statistics.
     """
-    columns = {"date": F.unix_date("date").cast("double")}
-    columns.update({m: F.col(m).cast("double") for m in measures})
+    columns = ["date", *measures]
+    numbers = stored(
+        rows.select(F.unix_date("date").cast("double").alias("date"), *[F.col(m).cast("double").alias(m) for m in measures]),
+        "explored_numbers",
+    )
     aggs = []
-    for name, c in columns.items():
-        std = F.lit(None).cast("double") if name == "date" else F.stddev_samp(c)
-        aggs += [
-            F.count(c).alias(f"{name}__count"),
-            F.avg(c).alias(f"{name}__mean"),
-            std.alias(f"{name}__std"),
-            F.min(c).alias(f"{name}__min"),
-            F.percentile(c, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"{name}__q"),
-            F.max(c).alias(f"{name}__max"),
-        ]
-    rows_out = F.array(
-        *[
+    for c in columns:
+        std = F.lit(None).cast("double") if c == "date" else F.stddev_samp(c)
+        aggs.append(
             F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"{name}__count").cast("bigint").alias("count"),
-                F.col(f"{name}__mean").alias("mean"),
-                F.col(f"{name}__std").alias("std"),
-                F.col(f"{name}__min").alias("min"),
-                F.col(f"{name}__q")[0].alias("p25"),
-                F.col(f"{name}__q")[1].alias("p50"),
-                F.col(f"{name}__q")[2].alias("p75"),
-                F.col(f"{name}__max").alias("max"),
-            )
-            for name in columns
-        ]
+                F.lit(c).alias("column_name"),
+                F.count(c).alias("count"),
+                F.avg(c).alias("mean"),
+                std.alias("std"),
+                F.min(c).alias("min"),
+                F.max(c).alias("max"),
+            ).alias(c)
+        )
+    summary = numbers.agg(*aggs).select(F.inline(F.array(*columns)))
+    quartiles = [F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
+    return summary.join(exact_quantiles(numbers, columns), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *quartiles, "max"
     )
-    return rows.agg(*aggs).select(F.inline(rows_out))
 
 
 def approx_summary_quantiles(

@@ -20,13 +20,13 @@ LISTED_STATES: tuple[str, ...] = ("listed", "pending", "sold", "withdrawn")
 UNLISTED_STATE = "unlisted"
 
 
-def dedupe_by_id(events: DataFrame, id_column: str) -> DataFrame:
+def without_copies(events: DataFrame) -> DataFrame:
     """One row per distinct id; rows sharing an id are identical copies.
 
     Because copies are identical, a whole-row ``distinct`` yields one row per id. It is a
     hash aggregation without buffers, with a map-side partial step: a hot group of copies
     collapses inside each task before the shuffle. The result is hash-partitioned on the
-    whole row, not on ``id_column``.
+    whole row, not on the id.
     """
     return events.distinct()
 
@@ -41,17 +41,17 @@ def home_listing_status(homes: DataFrame) -> DataFrame:
 
 
 def _orphans(events: DataFrame, homes: DataFrame, id_column: str, time_column: str) -> DataFrame:
-    status = home_listing_status(homes)
-    joined = events.select(id_column, "home_id", time_column).join(status, "home_id", "left")
-    reason = (
-        F.when(F.col("home_id").isNull(), F.lit("null_home"))
-        .when(F.col("_any_listed").isNull(), F.lit("unknown_home"))
-        .when(~F.col("_any_listed"), F.lit("never_listed"))
+    events = events.select(id_column, "home_id", time_column)
+    # Events without a home need no join, in which they would all meet under one key.
+    homeless = events.where(F.col("home_id").isNull()).withColumn("reason", F.lit("null_home"))
+    reason = F.when(F.col("_any_listed").isNull(), "unknown_home").when(~F.col("_any_listed"), "never_listed")
+    others = (
+        events.where(F.col("home_id").isNotNull())
+        .join(home_listing_status(homes), "home_id", "left")
+        .select(id_column, "home_id", time_column, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
-    orphans = joined.select(id_column, "home_id", time_column, reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    return orphans.dropDuplicates([id_column])
+    return homeless.unionByName(others).dropDuplicates([id_column])
 
 
 def orphan_offers(offers: DataFrame, homes: DataFrame) -> DataFrame:

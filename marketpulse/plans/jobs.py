@@ -436,14 +436,14 @@ def offer_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_home_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the visits table with redelivered copies removed."""
     path = table_dir(spark, base_dir, "home_visits_clean")
-    write_table(quality.dedupe_by_id(_visits(spark, base_dir), "visit_id"), path)
+    write_table(quality.without_copies(_visits(spark, base_dir)), path)
     return spark.read.schema(HOME_VISITS).parquet(path)
 
 
 def dedupe_listing_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the offers table with repeated rows removed."""
     path = table_dir(spark, base_dir, "listing_offers_clean")
-    write_table(quality.dedupe_by_id(_offers(spark, base_dir), "offer_id"), path)
+    write_table(quality.without_copies(_offers(spark, base_dir)), path)
     return spark.read.schema(LISTING_OFFERS).parquet(path)
 
 

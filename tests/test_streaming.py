@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import cohorts
 from marketpulse.operators.ingest import clean_market_daily, rejected_rows
-from marketpulse.operators.quality import dedupe_by_id
+from marketpulse.operators.quality import without_copies
 from marketpulse.operators.trends import performance_trend
 from marketpulse.sources.tables import read_table, table_path
 from marketpulse.streaming import feed, offers, visits
@@ -87,7 +87,7 @@ def test_visit_streams_restart(spark, base, tmp_path):
     move(staged[2:], landing)
     copy(os.path.join(landing, os.path.basename(staged[1])), landing, "redelivered.parquet")
     run()
-    assert diff_rows(visits.clean_visits(spark, roots["dedupe"]).collect(), dedupe_by_id(raw, "visit_id").collect()) == []
+    assert diff_rows(visits.clean_visits(spark, roots["dedupe"]).collect(), without_copies(raw).collect()) == []
     expected_counts = raw.groupBy(F.to_date("visited_at").alias("visit_date"), "channel").agg(
         F.count_distinct("visit_id"), F.count_distinct("customer_id")
     )
@@ -105,7 +105,7 @@ def test_visits_landing_newest_first_are_all_kept(spark, base, tmp_path):
     for path in reversed(staged):
         move([path], landing)
         visits.run_visit_dedupe(spark, str(landing), root)
-    assert diff_rows(visits.clean_visits(spark, root).collect(), dedupe_by_id(raw, "visit_id").collect()) == []
+    assert diff_rows(visits.clean_visits(spark, root).collect(), without_copies(raw).collect()) == []
 
 
 def test_streams_read_tables_stored_as_folders(spark, base, tmp_path):
