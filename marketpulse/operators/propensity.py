@@ -10,7 +10,7 @@ the remaining 20% are flagged as hold-out for evaluation. Training is distribute
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators.cohorts import COHORT, first_week_visits, offered_home_ids
 from marketpulse.operators.quality import normalized_market_name
+from marketpulse.sources.sinks import stored
 
 HOLDOUT_BUCKETS = 5
 
@@ -75,23 +76,34 @@ def offer_propensity_pipeline() -> Pipeline:
         inputCols=["log_visits", "log_visitors", "log_price", "price_missing", "market_vec", "zip_vec"],
         outputCol="features",
     )
+    # The L1 penalty drops features without a clear effect, so data without any stays at the mean rate.
     model = LogisticRegression(
-        featuresCol="features", labelCol="received_offer", maxIter=50, regParam=0.01, elasticNetParam=0.0
+        featuresCol="features", labelCol="received_offer", maxIter=50, regParam=0.02, elasticNetParam=1.0
     )
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def score_offer_propensity(homes: DataFrame, offers: DataFrame, visits: DataFrame) -> DataFrame:
     """Train on non-hold-out homes and return every listed home with its offer probability."""
-    # Training iterates over the features many times; keep them (memory, spilling to disk)
-    # instead of recomputing the joins on every pass.
-    features = offer_features(homes, offers, visits).persist()
-    fitted = offer_propensity_pipeline().fit(features.where(~F.col("is_holdout")))
-    # Scoring is lazy and runs once; release the training copy instead of keeping it for
-    # the life of the session.
-    features.unpersist()
-    scored = fitted.transform(offer_features(homes, offers, visits))
-    return scored.select(
+    # Written once: training iterates over the features many times, and scoring starts from them too.
+    features = stored(offer_features(homes, offers, visits), "offer_features")
+    return _scored(offer_propensity_pipeline().fit(features.where(~F.col("is_holdout"))), features)
+
+
+def score_by_past_homes(past: DataFrame, current: DataFrame) -> DataFrame:
+    """Offer probabilities by the outcomes of past homes, which are final.
+
+    ``past`` and ``current`` hold the rows of :func:`offer_features`. Returns the current
+    homes and the past ones that were held out of the training, told apart by ``is_past``.
+    """
+    past = stored(past, "past_offer_features")
+    fitted = offer_propensity_pipeline().fit(past.where(~F.col("is_holdout")))
+    held_out = past.where("is_holdout").withColumn("is_past", F.lit(True))
+    return _scored(fitted, held_out.unionByName(current.withColumn("is_past", F.lit(False))), "is_past").drop("is_holdout")
+
+
+def _scored(fitted: PipelineModel, features: DataFrame, *more: str) -> DataFrame:
+    return fitted.transform(features).select(
         "home_id",
         "list_date",
         *COHORT,
@@ -102,5 +114,5 @@ def score_offer_propensity(homes: DataFrame, offers: DataFrame, visits: DataFram
         "received_offer",
         vector_to_array("probability")[1].alias("offer_probability"),
         "is_holdout",
+        *more,
     )
-

@@ -429,6 +429,13 @@ def offer_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def offer_chance_by_past_homes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer probability of every listed home by the outcomes of past homes, with a past hold-out."""
+    past = [read_table(spark, base_dir, t) for t in ("past_homes", "past_offers", "past_visits")]
+    current = propensity.offer_features(_homes(spark, base_dir), _offers(spark, base_dir), _visits(spark, base_dir))
+    return propensity.score_by_past_homes(propensity.offer_features(*past), current)
+
+
 # ---------------------------------------------------------------------------------------
 # Data quality
 

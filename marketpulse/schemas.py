@@ -128,4 +128,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "homes": HOMES,
     "listing_offers": LISTING_OFFERS,
     "home_visits": HOME_VISITS,
+    "past_homes": HOMES,
+    "past_offers": LISTING_OFFERS,
+    "past_visits": HOME_VISITS,
 }

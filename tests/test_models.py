@@ -8,6 +8,7 @@ import pytest
 from marketpulse.operators.forecast import linear_trend_forecast
 from marketpulse.operators.cohorts import first_week_visitors_per_home
 from marketpulse.operators.propensity import score_offer_propensity
+from marketpulse.plans import jobs
 from marketpulse.sources.tables import read_table
 
 
@@ -36,6 +37,27 @@ def test_forecast_starts_after_the_last_month_of_the_feed(spark):
     assert out["B"]["period"] == "2024-05" and out["B"]["forecast"] is None
 
 
+def loss_against_prior(scored, rate=None):
+    """Log loss of the scores as a share of that of ``rate``, by default the rows' own mean."""
+    held = scored.select("received_offer", "offer_probability").toPandas()
+    assert len(held) > 100
+    y, p = held["received_offer"].to_numpy(), held["offer_probability"].to_numpy()
+    loss = lambda q: -np.mean(y * np.log(q) + (1 - y) * np.log(1 - q))
+    return loss(p) / loss(rate or y.mean())
+
+
+def test_propensity_model_stays_at_the_prior_without_an_effect(spark, data_dir):
+    scored = jobs.offer_propensity_model(spark, f"{data_dir}/sf0.01")
+    known = scored.where("not is_holdout").agg({"received_offer": "avg"}).first()[0]
+    assert loss_against_prior(scored.where("is_holdout"), known) < 1.002
+
+
+def test_past_outcomes_tell_offers_on_held_out_past_homes(spark, data_dir):
+    scored = jobs.offer_chance_by_past_homes(spark, f"{data_dir}/sf0.01")
+    assert loss_against_prior(scored.where("is_past")) < 0.99
+    assert scored.where("not is_past").count() > 0
+
+
 def test_propensity_model_beats_the_prior_where_offers_follow_visits(spark, data_dir):
     homes, offers, visits = (
         read_table(spark, f"{data_dir}/sf0.01", t) for t in ("homes", "listing_offers", "home_visits")
@@ -44,11 +66,4 @@ def test_propensity_model_beats_the_prior_where_offers_follow_visits(spark, data
     busy = first_week_visitors_per_home(homes, visits).where("unique_visitors_7_days >= 2").select("home_id").distinct()
     offers = offers.join(busy, "home_id", "right").select(*offers.columns)
     scored = score_offer_propensity(homes, offers, visits)
-    held = scored.where("is_holdout").select("received_offer", "offer_probability").toPandas()
-    assert len(held) > 100
-    y, p = held["received_offer"].to_numpy(), held["offer_probability"].to_numpy()
-    assert ((p >= 0) & (p <= 1)).all()
-    prior = y.mean()
-    model_loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
-    prior_loss = -np.mean(y * np.log(prior) + (1 - y) * np.log(1 - prior))
-    assert model_loss < prior_loss * 0.7
+    assert loss_against_prior(scored.where("is_holdout")) < 0.7
