@@ -28,10 +28,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated passages; one that consists of such passages alone goes."""
-    edited = without_repeated_lines(docs, min_words=50)
+    # The row travels as one column, so that its other columns may have any names.
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+    edited = without_repeated_lines(rows, min_words=50)
     left = edited.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    size = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    return left.withColumn("n_chars", size).select(docs.columns)
+    size = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("document.n_chars")).cast("long")
+    changed = {"text": F.col("text"), "n_chars": size}
+    return left.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

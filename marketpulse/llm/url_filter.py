@@ -57,7 +57,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 
 
 def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000, trees: int = 20, depth: int = 4) -> DataFrame:
-    """``pages`` with ``host, path, rule, verdict``.
+    """``pages`` with ``host, path, rule, verdict``, which replace columns of these names.
 
     The longest rule that fits a URL decides. The URLs that rules decide are also the
     labelled ones from which the trees learn to judge the others; about ``max_rows`` of
@@ -65,7 +65,8 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     and path and are judged by the trees. Where the rules give no examples of both
     verdicts, URLs without a rule are allowed.
     """
-    named = pages.select(*pages.columns, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    columns = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    named = pages.select(*columns, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.pattern)):  # a longer rule goes before those already there
         fits = r.fits(F.col("host"), F.col("path"))
@@ -90,9 +91,11 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     training = assembler.transform(sample.join(known, "suffix")).select("label", "weight", "features")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, weightCol="weight").fit(training)
 
-    open_urls = lexical_features(ruled.where("rule is null")).join(known, "suffix", "left").fillna(0.5, ["suffix_blocked"])
-    guessed = model.transform(assembler.transform(open_urls)).withColumn(
-        "verdict", F.when(F.col("prediction") == 1, "block").otherwise("allow")
+    # Features stand beside the page, whose own columns may have the same names.
+    whole = F.struct(*columns, "rule").alias("page")
+    open_urls = lexical_features(ruled.where("rule is null").select(whole, "url", "host", "path")).join(known, "suffix", "left").fillna(0.5, ["suffix_blocked"])
+    guessed = model.transform(assembler.transform(open_urls)).select(
+        "page.*", "host", "path", F.when(F.col("prediction") == 1, "block").otherwise("allow").alias("verdict")
     )
-    columns = [*pages.columns, "host", "path", "rule", "verdict"]
+    columns += ["host", "path", "rule", "verdict"]
     return ruled.where("rule is not null").withColumnRenamed("ruled", "verdict").select(columns).unionByName(guessed.select(columns))

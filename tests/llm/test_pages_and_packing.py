@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -66,7 +67,9 @@ def test_longest_url_rule_wins(spark):
         "mailto:x": (None, None),
         None: (None, None),
     }
-    rows = judged_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    pages = spark.createDataFrame([(u, "x", 1) for u in urls], "url string, host string, length int")
+    rows = judged_urls(pages, rules).collect()
+    assert all(r["length"] == 1 for r in rows)
     for r in rows:
         rule, verdict = urls[r["url"]]
         assert r["rule"] == rule and (verdict is None or r["verdict"] == verdict) and r["verdict"] in ("allow", "block")
@@ -115,9 +118,12 @@ def test_hilbert_curve_visits_every_cell_by_single_steps():
 
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    for name in ("n_lines", "removed_lines", "version", "fingerprint", "words", "at", "label"):
+        docs = docs.withColumn(name, F.lit("kept as it is"))
     columns, count = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, small_dir)
         assert docs.columns == columns, name
     assert 0.5 * count < docs.count() < count
+    assert docs.where("n_lines = 'kept as it is'").count() == docs.count()
     assert corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count() == docs.count()
