@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpulse.operators.ingest import latest_per_key, rejected_rows, valid_rows
 from marketpulse.operators.trends import performance_trend
@@ -26,6 +27,9 @@ from marketpulse.session import run_dir
 from marketpulse.streaming.batch_log import BATCH_ID, newest_per_key, read_batches, touched_values, write_batch
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
+# The clean table with the month by which its log is partitioned.
+CLEAN_LOG_SCHEMA = T.StructType([*MARKET_DAILY.fields, T.StructField("month", T.DateType())])
+
 
 def _paths(root: str) -> dict[str, str]:
     return {
@@ -54,11 +58,14 @@ def run_feed_ingest(
         session = batch.sparkSession
         batch = batch.persist()
         write_batch(rejected_rows(batch), paths["quarantine"], batch_id)
-        write_batch(latest_per_key(valid_rows(batch)), paths["clean_log"], batch_id, partition_by="date")
+        latest = latest_per_key(valid_rows(batch)).withColumn("month", F.trunc("date", "month"))
+        write_batch(latest, paths["clean_log"], batch_id, partition_by="month")
         if with_metrics:
             days = touched_values(valid_rows(batch), "date")
-            log = read_batches(session, paths["clean_log"], MARKET_DAILY, up_to=batch_id).drop(BATCH_ID)
-            current = latest_per_key(log.where(F.col("date").isin(days)))
+            months = sorted({d.replace(day=1) for d in days})
+            log = read_batches(session, paths["clean_log"], CLEAN_LOG_SCHEMA, up_to=batch_id)
+            touched = log.where(F.col("month").isin(months) & F.col("date").isin(days))
+            current = latest_per_key(touched.drop("month", BATCH_ID))
             write_batch(performance_trend(current, grain="daily"), paths["metrics_log"], batch_id)
         batch.unpersist()
 

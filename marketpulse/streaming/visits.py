@@ -1,7 +1,7 @@
 """Streaming jobs over the visit events.
 
 - Deduplication: each micro-batch adds the visits that the clean table lacks. The table is
-  partitioned by visit day, which copies share, so only the days of the batch are read.
+  partitioned by visit month, which copies share, so only the months of the batch are read.
 - Daily visit counts and first-week visitors: each micro-batch appends its events to a
   visit log and recomputes exactly the groups it touched (visit day and channel, or
   visited home) from the whole log, so late events update the day or home they belong
@@ -29,7 +29,9 @@ from marketpulse.streaming.batch_log import (
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 VISIT_COLUMNS = [f.name for f in HOME_VISITS.fields]
-VISIT_LOG_SCHEMA = T.StructType([*HOME_VISITS.fields, T.StructField("visit_date", T.DateType())])
+VISIT_LOG_SCHEMA = T.StructType(
+    [*HOME_VISITS.fields, T.StructField("visit_date", T.DateType()), T.StructField("visit_month", T.DateType())]
+)
 HOME_LOG_SCHEMA = T.StructType([*HOME_VISITS.fields, T.StructField(HOME_BUCKET, T.IntegerType())])
 DAILY_COUNTS_SCHEMA = T.StructType(
     [
@@ -49,6 +51,12 @@ PER_HOME_SCHEMA = T.StructType(
 )
 
 
+def with_visit_day(visits: DataFrame) -> DataFrame:
+    """Visits with their day, and the month by which logs of visits are partitioned."""
+    day = F.to_date("visited_at")
+    return visits.select(*VISIT_COLUMNS, day.alias("visit_date"), F.trunc(day, "month").alias("visit_month"))
+
+
 def run_visit_dedupe(
     spark: SparkSession,
     source: str,
@@ -59,16 +67,16 @@ def run_visit_dedupe(
     """Write each ``visit_id`` once to the clean visits table under ``root``.
 
     Copies share their visit day, so a micro-batch is compared with the stored visits of
-    its own days only, however late or out of order it arrives.
+    its own months only, however late or out of order it arrives.
     """
     table = f"{root}/table"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*VISIT_COLUMNS, F.to_date("visited_at").alias("visit_date")).dropDuplicates(["visit_id"])
-        days = touched_values(rows, "visit_date")
+        rows = with_visit_day(batch).dropDuplicates(["visit_id"])
+        months = touched_values(rows, "visit_month")
         stored = read_batches(batch.sparkSession, table, VISIT_LOG_SCHEMA, up_to=batch_id - 1)
-        new = rows.join(stored.where(F.col("visit_date").isin(days)).select("visit_id"), "visit_id", "left_anti")
-        write_batch(new.select(*VISIT_COLUMNS, "visit_date"), table, batch_id, partition_by="visit_date")
+        new = rows.join(stored.where(F.col("visit_month").isin(months)).select("visit_id"), "visit_id", "left_anti")
+        write_batch(new.select(*rows.columns), table, batch_id, partition_by="visit_month")
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
@@ -90,11 +98,11 @@ def run_daily_visit_counts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.select(*VISIT_COLUMNS, F.to_date("visited_at").alias("visit_date")).distinct()
-        write_batch(rows, visit_log, batch_id, partition_by="visit_date")
+        rows = with_visit_day(batch).distinct()
+        write_batch(rows, visit_log, batch_id, partition_by="visit_month")
         touched = rows.select("visit_date", "channel").distinct()
         log = read_batches(session, visit_log, VISIT_LOG_SCHEMA, up_to=batch_id)
-        log = log.where(F.col("visit_date").isin(touched_values(rows, "visit_date")))
+        log = log.where(F.col("visit_month").isin(touched_values(rows, "visit_month")))
         cond = (log["visit_date"] == touched["visit_date"]) & log["channel"].eqNullSafe(touched["channel"])
         counts = (
             log.join(touched, cond, "left_semi")
