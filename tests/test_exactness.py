@@ -117,3 +117,15 @@ def test_approximate_results_are_close_to_exact_ones(spark, small_dir):
     exact_visitors = {tuple(r)[:2]: r[2] for r in jobs.first_week_unique_visitors(spark, small_dir).collect()}
     for r in jobs.approx_first_week_unique_visitors(spark, small_dir).collect():
         assert r[2] == pytest.approx(exact_visitors[tuple(r)[:2]], rel=0.05, abs=0.05)
+
+
+def test_approximate_visitors_by_cohort_are_close_to_exact_ones(spark, small_dir):
+    homes = jobs.listed_home_cohorts(spark, small_dir).where("home_id is not null")
+    homes = homes.select("home_id", "listing_month", "market_name").distinct()
+    visits = spark.read.parquet(f"{small_dir}/home_visits.parquet").select("home_id", "customer_id")
+    exact = homes.join(visits, "home_id").groupBy("listing_month", "market_name").agg(F.count_distinct("customer_id"))
+    exact = {tuple(r)[:2]: r[2] for r in exact.collect()}
+    rows = jobs.approx_distinct_visitors_by_cohort(spark, small_dir).collect()
+    assert {tuple(r)[:2] for r in rows} >= set(exact)
+    for r in rows:
+        assert r[2] == pytest.approx(exact.get(tuple(r)[:2], 0), rel=0.05, abs=1)
