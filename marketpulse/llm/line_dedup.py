@@ -37,7 +37,9 @@ def line_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
         ),
     )
     doc = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("version"))
-    rows = documents.select(doc.alias("doc"), F.posexplode(F.filter(parts, lambda p: p["words"] > 0)).alias("at", "part"))
+    worded = documents.select(doc.alias("doc"), F.filter(parts, lambda p: p["words"] > 0).alias("parts"))
+    # Repeated rows go while a document is one row: their lines would mix in the windows below.
+    rows = worded.dropDuplicates(["doc"]).select("doc", F.posexplode("parts").alias("at", "part"))
     order = Window.partitionBy("doc").orderBy("at")
     rows = rows.select("doc", "at", "part.line", "part.name", "part.words").withColumn("total", F.sum("words").over(order))
     ahead = F.collect_list("total").over(order.rowsBetween(0, min_words - 1))

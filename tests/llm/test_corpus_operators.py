@@ -161,6 +161,13 @@ def test_repeated_line_runs_equal_brute_force(documents, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_rows_do_not_hide_their_lines_from_other_documents(spark):
+    passage = "\n".join(f"{sentence(i, 3)}" for i in range(4))
+    rows = [(1, f"first\n{passage}\nend")] * 3 + [(2, f"second\n{passage}"), (None, passage)]
+    out = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=10).collect()
+    assert sorted((r["doc_id"] or 9, r["text"]) for r in out) == [(1, rows[0][1])] * 3 + [(2, "second"), (9, "")]
+
+
 @pytest.mark.parametrize("length", [50, 21])
 def test_repeated_text_equals_brute_force(documents, empty, length):
     got = {r["doc_id"]: r for r in without_repeated_text(documents.dropDuplicates(["doc_id"]), length).collect()}
