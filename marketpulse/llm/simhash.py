@@ -94,10 +94,10 @@ class BKTree:
 
 
 def shard_links(members: list[int], probes: list[int], distance: int) -> Iterator[tuple[int, int]]:
-    """Links that join all fingerprints of a shard that are within ``distance`` of each other.
+    """Links between fingerprints within ``distance`` of each other.
 
-    ``members`` are linked among themselves and ``probes`` to members. Links between
-    fingerprints that are already joined are found but not repeated.
+    ``probes`` are linked to ``members``; without probes, members are linked among
+    themselves. Links between fingerprints that are already joined are found but not repeated.
     """
     root: dict[int, int] = {}
 
@@ -109,7 +109,7 @@ def shard_links(members: list[int], probes: list[int], distance: int) -> Iterato
 
     tree = BKTree()
     for value, is_member in [*((m, True) for m in members), *((p, False) for p in probes)]:
-        for near in tree.within(value, distance):
+        for near in () if is_member and probes else tree.within(value, distance):
             a, b = find(value), find(near)
             if a != b:
                 root[max(a, b)] = min(a, b)
@@ -121,22 +121,24 @@ def shard_links(members: list[int], probes: list[int], distance: int) -> Iterato
 def fingerprint_links(fingerprints: DataFrame, distance: int = 4, tree_size: int = 20_000) -> DataFrame:
     """Links (a, b) that connect all values of distinct ``fingerprints.fingerprint`` within ``distance`` bits.
 
-    A shard of more than ``tree_size`` values is split into several trees in different
-    tasks; its values then also search the trees that come after their own.
+    A shard of more than ``tree_size`` values is split into blocks of about that size. Each
+    block is searched within itself and every two blocks meet in a group of their own, so no
+    task holds more than two blocks of a shard at once.
     """
     masks = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(m).alias("m")) for i, m in enumerate(block_masks(distance))])
     keyed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint", F.xxhash64("mask.i", F.col("fingerprint").bitwiseAND(F.col("mask.m"))).alias("shard")
     )
     large = keyed.groupBy("shard").count().where(F.col("count") > tree_size)
-    trees = F.ceil(F.coalesce("count", F.lit(1)) / tree_size).cast("int")
-    own = F.pmod(F.hash("fingerprint"), F.col("trees"))
+    blocks = F.ceil(F.coalesce("count", F.lit(1)) / tree_size)
+    own = F.pmod(F.hash("fingerprint"), F.col("blocks"))
+    pair = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
     placed = (
         keyed.join(large, "shard", "left")
-        .withColumn("trees", trees)
+        .withColumn("blocks", blocks)
         .withColumn("own", own)
-        .select("shard", "fingerprint", "own", F.explode(F.sequence("own", F.col("trees") - 1)).alias("tree"))
-        .select("shard", "tree", "fingerprint", (F.col("own") == F.col("tree")).alias("member"))
+        .select("shard", "fingerprint", "blocks", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+        .select("shard", pair.alias("tree"), "fingerprint", (F.col("own") <= F.col("other")).alias("member"))
         .repartition("shard", "tree")
         .sortWithinPartitions("shard", "tree")
     )

@@ -16,7 +16,7 @@ from marketpulse.llm.line_dedup import without_repeated_lines
 from marketpulse.llm.quality import fit_quality_model, quality_score
 from marketpulse.llm.quality_rules import judged_documents
 from marketpulse.llm.repeated_text import suffix_order, without_repeated_text
-from marketpulse.llm.simhash import near_duplicate_groups, text_fingerprint, without_near_duplicates
+from marketpulse.llm.simhash import fingerprint_links, near_duplicate_groups, text_fingerprint, without_near_duplicates
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -91,6 +91,25 @@ def test_near_duplicate_groups_equal_brute_force(documents, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("tree_size", [7, 20_000])
+def test_large_shards_lose_no_link(spark, tree_size):
+    rng = np.random.default_rng(3)
+    flips = (np.uint64(1) << rng.integers(0, 64, (120, 3), np.uint64)).sum(axis=1, dtype=np.uint64)
+    values = sorted({int(v) for v in np.concatenate([flips, ~flips[:60], rng.integers(0, 2**63, 40, np.uint64)]).view(np.int64)})
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 4, tree_size).collect()
+
+    def groups(pairs):
+        name = {v: v for v in values}
+        for a, b in pairs:
+            old, new = name[a], name[b]
+            name = {v: new if n == old else n for v, n in name.items()}
+        return {frozenset(v for v in values if name[v] == n) for n in name.values()}
+
+    near = lambda a, b: ((a ^ b) % 2**64).bit_count() <= 4
+    assert all(near(a, b) for a, b in links)
+    assert groups(links) == groups((a, b) for a in values for b in values if a < b and near(a, b))
+
+
 def test_one_row_of_each_group_stays(documents):
     kept = without_near_duplicates(documents)
     ids = [r["doc_id"] for r in kept.collect()]
