@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.llm.storage import saved
+from marketpulse.llm.storage import saved, with_version
 
 UPPER = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
 LETTERS_AND_DIGITS = {*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *map(ord, UPPER)}
@@ -133,7 +133,10 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``documents`` that hold no window of a benchmark item."""
+    """The rows of ``documents`` that hold no window of a benchmark item.
+
+    Null and empty texts hold none. Rows keep all their columns and their number.
+    """
     hits = benchmark_hits(documents, benchmark, window).where("n_hit > 0")
-    marked = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
-    return marked.join(hits.select(F.struct("doc_id", "version").alias("_row")), "_row", "left_anti").select(documents.columns)
+    found = hits.select(F.struct("doc_id", "version").alias("row"))
+    return with_version(documents).join(found, "row", "left_anti").select("document.*")

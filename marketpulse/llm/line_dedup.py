@@ -76,8 +76,8 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFra
     A run is deleted where the same lines, holding ``min_words`` words or more, start
     earlier: in a document with a smaller id or further up in the same one. Lines without a
     word never count and stay. Adds ``n_lines`` and ``removed_lines``, the deleted line
-    numbers from 0, in place of any columns of these names. Texts without a repeated run, null ones included, are returned as they
-    are. Rows that agree in id and text are treated alike.
+    numbers from 0, in place of any columns of these names. Texts without a repeated run, null
+    ones included, are returned as they are. Rows that agree in id and text are treated alike.
     """
     runs = saved(named_runs(line_suffixes(documents, min_words), min_words), "line_runs")
     intervals = (
@@ -113,13 +113,13 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFra
         )
 
     result = let(F.struct(lines.alias("lines"), F.col("_places").alias("places")), edited)
-    joined = documents.join(removed, same, "left").withColumn("_edit", F.when(F.col("_places").isNotNull(), result))
+    columns = [c for c in documents.columns if c not in ("n_lines", "removed_lines")]
+    # Other columns travel as one, so that they may have any names.
+    others = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("document")
+    joined = documents.select("doc_id", "text", others).join(removed, same, "left")
+    joined = joined.withColumn("_edit", F.when(F.col("_places").isNotNull(), result))
     return joined.select(
-        *[
-            F.coalesce("_edit.text", "text").alias("text") if c == "text" else F.col(c)
-            for c in documents.columns
-            if c not in ("n_lines", "removed_lines")
-        ],
+        *[F.coalesce("_edit.text", "text").alias("text") if c == "text" else F.col(f"document.`{c}`").alias(c) for c in columns],
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.coalesce("_edit.gone", F.expr("cast(array() as array<int>)")).alias("removed_lines"),
     )

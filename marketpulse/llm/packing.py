@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 BUCKETS = 512
 DIMENSIONS = 3
@@ -41,6 +42,14 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(path: str, text: str) -> list[int]:
+    """Ids of ``text`` by the tokenizer file ``path``."""
+    try:
+        return load_tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:  # its pattern gives up on a million white-space characters in a row
+        return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     """Place on the Hilbert curve of integer ``points`` (n, dimensions) below ``2 ** bits``.
 
@@ -114,14 +123,13 @@ def packed_pieces(documents: DataFrame, tokenizer: str, sequence_length: int = 1
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []  # pieces of the sequence that is being filled
         filled = 0
         done: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*token_ids(tokenizer, text or ""), END_OF_DOCUMENT], "<u4")
                 start = 0
                 while start < len(ids):
                     piece = ids[start : start + sequence_length - filled]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.components import connected_components
-from marketpulse.llm.storage import saved
+from marketpulse.llm.storage import saved, with_version
 
 HASH_SEED = 42
 BITS = 64
@@ -201,9 +201,12 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 4, distance: int
 
 
 def without_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One row of ``documents`` for each group: that with the smallest id, rows without an id last."""
+    """One row of ``documents`` for each group: that with the smallest id, rows without an id last.
+
+    Null and empty texts are one group, and rows that agree in id and text count as one. The
+    row keeps all its columns.
+    """
     groups = grouped_documents(documents, shingle, distance)
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first"))
-    kept = first.select(F.struct("first.doc_id", "first.version").alias("_row"))
-    marked = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("version")))
-    return marked.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(documents.columns)
+    kept = first.select(F.struct("first.doc_id", "first.version").alias("row"))
+    return with_version(documents).join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

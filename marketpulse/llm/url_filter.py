@@ -65,8 +65,10 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     and path and are judged by the trees. Where the rules give no examples of both
     verdicts, URLs without a rule are allowed.
     """
-    columns = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    named = pages.select(*columns, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    # The page's own columns travel as one, so that they may have any names.
+    named = pages.select(F.struct("*").alias("page"), "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    own = [F.col(f"page.`{c}`").alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    columns = [*own, "host", "path", "rule", "verdict"]
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.pattern)):  # a longer rule goes before those already there
         fits = r.fits(F.col("host"), F.col("path"))
@@ -79,7 +81,7 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     sample = saved(lexical_features(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share)), "labelled_urls")
     base = sample.agg(F.avg("label")).first()[0]
     if base is None or base in (0.0, 1.0):
-        return ruled.withColumn("verdict", F.coalesce("ruled", F.lit("allow"))).drop("ruled")
+        return ruled.withColumn("verdict", F.coalesce("ruled", F.lit("allow"))).select(columns)
 
     # Both verdicts weigh the same in all, however many URLs the rules allow or block. A
     # suffix with few examples leans towards neither.
@@ -91,11 +93,8 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     training = assembler.transform(sample.join(known, "suffix")).select("label", "weight", "features")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, weightCol="weight").fit(training)
 
-    # Features stand beside the page, whose own columns may have the same names.
-    whole = F.struct(*columns, "rule").alias("page")
-    open_urls = lexical_features(ruled.where("rule is null").select(whole, "url", "host", "path")).join(known, "suffix", "left").fillna(0.5, ["suffix_blocked"])
-    guessed = model.transform(assembler.transform(open_urls)).select(
-        "page.*", "host", "path", F.when(F.col("prediction") == 1, "block").otherwise("allow").alias("verdict")
+    open_urls = lexical_features(ruled.where("rule is null")).join(known, "suffix", "left").fillna(0.5, ["suffix_blocked"])
+    guessed = model.transform(assembler.transform(open_urls)).withColumn(
+        "verdict", F.when(F.col("prediction") == 1, "block").otherwise("allow")
     )
-    columns += ["host", "path", "rule", "verdict"]
     return ruled.where("rule is not null").withColumnRenamed("ruled", "verdict").select(columns).unionByName(guessed.select(columns))

@@ -265,3 +265,18 @@ def test_quality_classifier_on_held_out_rows(spark, empty):
     assert all(0 <= r["s"] <= 1 for r in odd.collect())
     assert fit_quality_model(empty, learned.select("doc_id", "quality")) is None
     assert rows.limit(1).select(quality_score(None, F.col("text"))).first()[0] == 1.0
+
+
+def test_other_columns_may_have_any_name(spark, documents):
+    names = ["row", "document", "version", "words", "_places", "_edit", "_doc_id", "_version", "n_lines", "key", "a.b", "first"]
+    wide = documents.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    benchmark = spark.createDataFrame([("a", "one", 1)], "item_id string, text string, words int")
+    for out in (without_contaminated(wide, benchmark), without_near_duplicates(wide)):
+        assert out.columns == wide.columns
+        assert {tuple(r[5:]) for r in out.collect()} == {tuple(range(len(names)))}
+    edited = without_repeated_lines(wide)
+    own = [n for n in names if n != "n_lines"]
+    assert edited.columns == [*documents.columns, *own, "n_lines", "removed_lines"]
+    assert {tuple(r[5:-2]) for r in edited.collect()} == {tuple(i for i, n in enumerate(names) if n != "n_lines")}
+    assert judged_documents(wide).count() == near_duplicate_groups(wide).count() == without_repeated_text(wide).count() == len(TEXTS) + 2
+    assert language_model_scores(wide.withColumn("learns", F.lit(True))).count() == len(TEXTS) + 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketpulse.llm.packing import hilbert_index, load_tokenizer, packed_pieces
+from marketpulse.llm.packing import hilbert_index, load_tokenizer, packed_pieces, token_ids
 from marketpulse.llm.url_filter import UrlRule, judged_urls
 from marketpulse.llm.warc import capture_history, merged_runs, read_captures, sort_key, write_archives
 
@@ -67,9 +67,9 @@ def test_longest_url_rule_wins(spark):
         "mailto:x": (None, None),
         None: (None, None),
     }
-    pages = spark.createDataFrame([(u, "x", 1) for u in urls], "url string, host string, length int")
+    pages = spark.createDataFrame([(u, "x", 1, 2, 3) for u in urls], "url string, host string, length int, page int, ruled int")
     rows = judged_urls(pages, rules).collect()
-    assert all(r["length"] == 1 for r in rows)
+    assert all((r["length"], r["page"], r["ruled"]) == (1, 2, 3) for r in rows)
     for r in rows:
         rule, verdict = urls[r["url"]]
         assert r["rule"] == rule and (verdict is None or r["verdict"] == verdict) and r["verdict"] in ("allow", "block")
@@ -88,9 +88,9 @@ def test_trees_learn_from_ruled_urls(spark):
 
 
 def test_tokens_equal_those_of_the_tokenizer_file():
-    reference, own = Tokenizer.from_file(TOKENIZER), load_tokenizer(TOKENIZER)
-    for text in ("", " ", "Hello  world\n\n 123 déjà 漢字\u0000", "a" * 5000, "x <|endoftext|> y", "it's  \t tab"):
-        assert own.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
+    reference = Tokenizer.from_file(TOKENIZER)
+    for text in ("", " ", "Hello  world\n\n 123 déjà 漢字\u0000", "a" * 5000, "x <|endoftext|> y", "it's  \t tab", "x" + " " * 1_000_000):
+        assert token_ids(TOKENIZER, text) == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_packed_pieces_hold_every_token_once(spark):
