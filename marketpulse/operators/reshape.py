@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def series_long(df: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per id tuple and metric: ``(*ids, metric, value)``."""
     return df.unpivot(list(ids), list(metrics), "metric", "value")
