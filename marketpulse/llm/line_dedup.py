@@ -4,8 +4,13 @@ Every position in a document starts a suffix of its line sequence. The name of a
 first 1, 2, 4, ... lines is a hash of the names of its two halves, so equal names mean equal
 runs of lines. Two overlapping powers of two name a run of any length. Suffixes that share
 the name of a run form an interval of the suffix order in which the common prefix has at
-least that length; the earliest of them is kept and the later copies are deleted. All steps
-are built-in functions.
+least that length; the earliest of them is kept and the later copies are deleted.
+
+Repeated runs are found whole without comparing all their lengths. A line of a repeated run
+either has enough words before it in the run, so that the shortest sufficient run that ends
+with the line is repeated too, or lies in the shortest sufficient run from the start. So it is
+enough to name the runs that no longer suffice without their last or without their first
+line, at most two for each line. All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -22,11 +27,12 @@ def text_lines(text: Column) -> Column:
 
 
 def line_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
-    """One row per line with a word: ``doc, at, line, name, run``.
+    """One row per line with a word: ``doc, at, line, name, run, last_run``.
 
     ``run`` is the number of lines from here on that together reach ``min_words`` words,
     null where the document ends before; at most ``min_words`` lines are looked at, as each
-    has a word. ``doc`` orders documents by id, rows without an id last.
+    has a word. Runs of up to ``last_run`` lines reach it only together with this line, or
+    are the shortest from here. ``doc`` orders documents by id, rows without an id last.
     """
     parts = F.transform(
         text_lines(F.col("text")),
@@ -45,7 +51,10 @@ def line_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
     ahead = F.collect_list("total").over(order.rowsBetween(0, min_words - 1))
     short = F.size(F.filter(ahead, lambda t: t < F.col("total") - F.col("words") + min_words))
     rows = rows.withColumn("ahead", F.size(ahead)).withColumn("run", short + 1)
-    return rows.select("doc", "at", "line", "name", F.when(F.col("run") <= F.col("ahead"), F.col("run")).alias("run"))
+    rows = rows.withColumn("run", F.when(F.col("run") <= F.col("ahead"), F.col("run")))
+    # Where the next line starts no run, all lines up to the end of the document need this one.
+    needed = F.coalesce(F.lead("run").over(order), F.col("ahead"))
+    return rows.select("doc", "at", "line", "name", "run", F.when(F.col("run").isNotNull(), F.greatest("run", needed)).alias("last_run"))
 
 
 def named_runs(suffixes: DataFrame, min_words: int) -> DataFrame:
@@ -57,10 +66,11 @@ def named_runs(suffixes: DataFrame, min_words: int) -> DataFrame:
         half = f"name{k - 1}"
         doubled = doubled.withColumn(f"name{k}", F.xxhash64(half, F.lead(half, 1 << (k - 1)).over(order)))
     doubled = saved(doubled, "line_names")
-    single = doubled.where("run = 1").select("doc", "at", "run", F.col("name0").alias("key"))
+    runs = doubled.where("run is not null").withColumn("run", F.explode(F.sequence("run", "last_run")))
+    single = runs.where("run = 1").select("doc", "at", "run", F.col("name0").alias("key"))
     names = F.array(*[f"name{k}" for k in range(levels)])
     level = F.floor(F.log2("run") + 1e-9).cast("int")
-    firsts = doubled.where("run > 1").select(
+    firsts = runs.where("run > 1").select(
         "doc", "at", "run", level.alias("level"), F.get(names, level).alias("first"), (F.col("at") + F.col("run") - F.pow(F.lit(2), level).cast("int")).alias("then")
     )
     seconds = doubled.select("doc", F.col("at").alias("then"), names.alias("names"))

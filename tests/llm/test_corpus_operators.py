@@ -158,28 +158,49 @@ def test_benchmark_hits_equal_brute_force(spark, documents, empty):
     assert benchmark_hits(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_repeated_line_runs_equal_brute_force(documents, empty):
-    out = by_id(without_repeated_lines(documents, min_words=50), "text", "removed_lines")
-    seen = set()
-    for i, text in TEXTS.items():
+def without_repeated_runs(texts, min_words):
+    """Text and removed lines of all ``texts``, by comparing every run of lines of every length."""
+    seen, out = set(), {}
+    for i, text in texts.items():
         lines = (text or "").split("\n")
         worded = [k for k, line in enumerate(lines) if line.split()]
         gone = set()
         for a in range(len(worded)):
-            total, b = 0, a
-            while b < len(worded) and total < 50:
+            total, runs = 0, set()
+            for b in range(a, len(worded)):
                 total += len(re.split("[ \t\n\x0b\f\r]+", lines[worded[b]].strip(" \t\n\x0b\f\r")))
-                b += 1
-            run = tuple(lines[k] for k in worded[a:b])
-            if total >= 50 and run in seen:
-                gone |= set(worded[a:b])
-            elif total >= 50:
-                seen.add(run)
-        expected = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone)
-        assert out[i] == (expected, sorted(gone)), i
+                run = tuple(lines[k] for k in worded[a : b + 1])
+                if total >= min_words and run in seen:
+                    gone |= set(worded[a : b + 1])
+                elif total >= min_words:
+                    runs.add(run)
+            seen |= runs
+        out[i] = (None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), sorted(gone))
+    return out
+
+
+def test_repeated_line_runs_equal_brute_force(documents, empty):
+    out = by_id(without_repeated_lines(documents, min_words=50), "text", "removed_lines")
+    expected = without_repeated_runs(TEXTS, 50)
+    assert {i: out[i] for i in TEXTS} == expected
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_line_runs_go_to_their_last_line(spark):
+    long, short, other = sentence(20, 60), sentence(21, 5), sentence(22, 5)
+    # The earliest copy of the long line is followed by another line than the later ones.
+    texts = {1: f"{long}\n{other}", 2: f"{long}\n{short}", 3: f"{long}\n{short}", 4: f"{other}\n{long}\n{short}\n{other}"}
+    out = by_id(without_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), "text", "removed_lines")
+    assert out == without_repeated_runs(texts, 50)
+    assert out[3] == ("", [0, 1])
+
+    rng = np.random.default_rng(5)
+    pool = [sentence(30 + i, n) for i, n in enumerate([1, 1, 2, 3, 7, 12])]
+    texts = {i: "\n".join(rng.choice(pool, rng.integers(1, 14))) for i in range(120)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert by_id(without_repeated_lines(rows, min_words=10), "text", "removed_lines") == without_repeated_runs(texts, 10)
+
+
 def test_repeated_rows_do_not_hide_their_lines_from_other_documents(spark):
     passage = "\n".join(f"{sentence(i, 3)}" for i in range(4))
     rows = [(1, f"first\n{passage}\nend")] * 3 + [(2, f"second\n{passage}"), (None, passage)]
