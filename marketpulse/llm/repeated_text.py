@@ -6,10 +6,12 @@ id. Three passes find all of them:
 1. Each string is represented by the smallest hash of the shorter strings inside it.
    Neighbouring strings mostly share it and form one stretch, and equal strings always do.
    Counting these keys over the corpus leaves the stretches that can hold repeated strings.
-2. Those stretches meet by key. Their suffixes are sorted in two stages: only suffixes
-   smaller than their successors are compared, the others follow from the order of their
-   successors in one scan over the buckets of first bytes. Neighbours with a common prefix
-   of ``length`` bytes are equal strings.
+2. Those stretches meet by key. Where very many strings have the same key, as around a
+   passage that many documents quote between words of their own, they meet one by one
+   instead, dealt out by key and a hash of the whole string. The suffixes of what has met are
+   sorted in two stages: only suffixes smaller than their successors are compared, the
+   others follow from the order of their successors in one scan over the buckets of first
+   bytes. Neighbours with a common prefix of ``length`` bytes are equal strings.
 3. Every chunk of documents gets its repeated positions back and drops the covered bytes.
 """
 
@@ -30,10 +32,11 @@ INNER = 20  # length of the hashed strings inside a string
 BLOCK_BYTES = 1 << 20
 KEYS_PER_SLICE = 2_000_000
 STRINGS_PER_SLICE = 400_000
+STRINGS_PER_KEY = 50_000  # strings of a more common key are dealt out one by one
 NO_ID = np.iinfo(np.int64).max  # orders documents without an id after all others
 
 TEXTS = "chunk long, doc_ids array<long>, sizes array<int>, text binary"
-STRETCHES = "slice int, chunk long, starts binary, counts binary, ids binary, text binary, settled_starts binary, settled_counts binary"
+STRETCHES = "slice long, chunk long, starts binary, counts binary, ids binary, text binary, runs binary, settled_starts binary, settled_counts binary"
 FOUND = "chunk long, starts binary, counts binary"
 REMOVED = "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary"
 
@@ -225,13 +228,59 @@ def row_ids(row: dict) -> np.ndarray:
     return np.array([NO_ID if i is None else i for i in row["doc_ids"]], np.int64)
 
 
-def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
+def single_strings(
+    text: np.ndarray, keys: np.ndarray, parts: np.ndarray, starts: np.ndarray, counts: np.ndarray, ids: np.ndarray, length: int
+) -> tuple[list[dict], np.ndarray]:
+    """The strings of stretches one by one, those of each key dealt out to ``parts`` slices.
+
+    Equal strings always get the same slice. Each is sent once, with the smallest id that has
+    it here and ``runs`` runs of neighbouring places. Also returns the places of the same
+    strings in documents with larger ids, which are settled.
+    """
+    if not len(starts):
+        return [], starts
+    at = np.repeat(starts - np.cumsum(np.append(0, counts[:-1])), counts) + np.arange(counts.sum())
+    owner, content = np.repeat(ids, counts), np.repeat(keys, counts)
+    for low in range(0, len(at), BLOCK_BYTES):
+        block = slice(low, low + BLOCK_BYTES)
+        for word in prefix_words(text, at[block], length):
+            content[block] = mixed(content[block] ^ word)
+    part = content % np.repeat(parts.astype(np.uint64), counts)
+    # Negative numbers, as those of the other slices count from 0.
+    number = -1 - (mixed(np.repeat(keys, counts) + part) >> np.uint64(1)).astype(np.int64)
+
+    order = np.lexsort((at, owner, content, number))
+    at, owner, content, number = at[order], owner[order], content[order], number[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (content[1:] != content[:-1]) | (number[1:] != number[:-1])
+    first = owner == owner[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+    settled = at[~first]
+    at, owner, number, new = at[first], owner[first], number[first], new[first]
+
+    heads = np.flatnonzero(new)
+    new[1:] |= at[1:] != at[:-1] + 1
+    run_heads = np.flatnonzero(new)
+    run_starts, run_counts = at[run_heads], np.diff(np.append(run_heads, len(at)))
+    run_bounds = np.append(np.searchsorted(run_heads, heads), len(run_heads))
+    slices, cuts = np.unique(number[heads], return_index=True)
+    rows = []
+    for name, a, b in zip(slices.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(heads)]):
+        runs = slice(run_bounds[a], run_bounds[b])
+        rows.append({
+            "slice": name, "starts": pack(run_starts[runs]), "counts": pack(run_counts[runs]), "ids": pack(owner[heads[a:b]]),
+            "text": pack(gathered(text, at[heads[a:b]], np.full(b - a, length))), "runs": pack(np.diff(run_bounds[a : b + 1])),
+        })
+    return rows, settled
+
+
+def without_repeated_text(documents: DataFrame, length: int = 50, strings_per_key: int = STRINGS_PER_KEY) -> DataFrame:
     """Every text of ``documents (doc_id, text)`` without the bytes that earlier documents have.
 
     Returns ``doc_id, n_bytes, starts, ends, kept``: the size of the text in UTF-8, the
     removed runs of bytes and the bytes left. Null texts are empty. Documents without an id
     come after all others; rows with equal ids take nothing from each other. Strings are
-    judged on the input, not on what is left of it.
+    judged on the input, not on what is left of it. Keys of more than ``strings_per_key``
+    strings are split, so that no task gets all documents that share a passage.
     """
     if length <= INNER:
         raise ValueError(f"length must be more than {INNER}")
@@ -249,42 +298,55 @@ def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
     key_slices = size // (8 * KEYS_PER_SLICE) + 1
     text_slices = size // (8 * STRINGS_PER_SLICE) + 1  # most strings occur once and never get there
 
+    def local(row: dict) -> tuple[np.ndarray, ...]:
+        """Stretches of a chunk, which of them are not settled here, and for each distinct key
+        the number of strings in those and whether several documents have it."""
+        text, sizes = unpack(row["text"], np.uint8), np.array(row["sizes"], np.int64)
+        keys, starts, counts, docs = stretches(text, sizes, length)
+        ids = row_ids(row)[docs]
+        distinct, first, place, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        again = copies[place] > 1
+        open_ = ~again
+        open_[again] = without_copies(text, keys[again], starts[again], counts[again], ids[again], length)
+        strings = np.bincount(place[open_], counts[open_], len(distinct)).astype(np.int64)
+        last = np.zeros(len(distinct), np.int64)
+        np.maximum.at(last, place, docs)
+        return text, keys, starts, counts, ids, open_, place, distinct, strings, last > docs[first]
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, _, _, docs = stretches(unpack(row["text"], np.uint8), np.array(row["sizes"], np.int64), length)
-                order = np.lexsort((docs, keys))
-                keys, docs = keys[order], docs[order]
-                distinct, first, copies = np.unique(keys, return_index=True, return_counts=True)
-                in_several = docs[first] != docs[first + copies - 1]
-                yield pa.RecordBatch.from_pylist(key_count_rows(0, row["chunk"], distinct, 1 + in_several, key_slices), COUNT_SCHEMA)
+                *_, distinct, strings, _ = local(row)
+                yield pa.RecordBatch.from_pylist(key_count_rows(0, row["chunk"], distinct, strings, key_slices), COUNT_SCHEMA)
 
     shared = key_totals(chunks.mapInArrow(counted, KEY_COUNTS))
 
-    def local(row: dict, totals: pa.Table) -> tuple[np.ndarray, ...]:
-        """Stretches of a chunk whose key other documents have too, and which of them are settled here."""
-        text, sizes = unpack(row["text"], np.uint8), np.array(row["sizes"], np.int64)
-        keys, starts, counts, docs = stretches(text, sizes, length)
-        distinct, place = np.unique(keys, return_inverse=True)
-        common = (totals_of(totals, 0) > 1)[place] if len(keys) else np.zeros(0, bool)
-        keys, starts, counts, ids = keys[common], starts[common], counts[common], row_ids(row)[docs[common]]
-        return text, keys, starts, counts, ids, without_copies(text, keys, starts, counts, ids, length)
-
     def sent(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = []
         for row in left.to_pylist():
-            text, keys, starts, counts, ids, open_ = local(row, right)
-            # What is settled in the chunk itself travels with its first open stretches.
-            settled = {"settled_starts": pack(starts[~open_]), "settled_counts": pack(counts[~open_])}
-            order = np.flatnonzero(open_)[np.argsort(keys[open_], kind="stable")]
+            text, keys, starts, counts, ids, open_, place, _, strings, in_several = local(row)
+            totals = totals_of(right, 0).astype(np.int64)
+            # Other documents have a key if several do here, or if other chunks add to its total.
+            common = (in_several | (totals > strings))[place] & open_
+            split = common & (totals > strings_per_key)[place]
+            parts = totals[place[split]] // strings_per_key + 1
+            own, places = single_strings(text, keys[split], parts, starts[split], counts[split], ids[split], length)
+            order = np.flatnonzero(common & ~split)
+            order = order[np.argsort(keys[order], kind="stable")]
             for number, part in sliced(keys[order], text_slices):
                 s, c = starts[order[part]], counts[order[part]]
-                rows.append({
-                    "slice": number, "chunk": row["chunk"], "starts": pack(s), "counts": pack(c), "ids": pack(ids[order[part]]),
-                    "text": pack(gathered(text, s, c + length - 1)), **settled,
+                own.append({
+                    "slice": number, "starts": pack(s), "counts": pack(c), "ids": pack(ids[order[part]]),
+                    "text": pack(gathered(text, s, c + length - 1)),
                 })
-                settled = {"settled_starts": None, "settled_counts": None}
-        return pa.Table.from_pylist(rows, pa.schema([("slice", pa.int32()), ("chunk", pa.int64()), *((n, pa.binary()) for n in ("starts", "counts", "ids", "text", "settled_starts", "settled_counts"))]))
+            if own:  # what is settled in the chunk itself travels with its first open strings
+                begin, run = ranges(np.ones(len(places), bool), places)
+                own[0]["settled_starts"] = pack(np.concatenate([starts[~open_], begin]))
+                own[0]["settled_counts"] = pack(np.concatenate([counts[~open_], run]))
+            rows += [{"chunk": row["chunk"], **r} for r in own]
+        binaries = ("starts", "counts", "ids", "text", "runs", "settled_starts", "settled_counts")
+        schema = pa.schema([("slice", pa.int64()), ("chunk", pa.int64()), *((n, pa.binary()) for n in binaries)])
+        return pa.Table.from_pylist(rows, schema)
 
     met = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(sent, STRETCHES)
 
@@ -292,14 +354,20 @@ def without_repeated_text(documents: DataFrame, length: int = 50) -> DataFrame:
         rows = table.to_pylist()
         starts, counts = ([unpack(r[n], np.int64) for r in rows] for n in ("starts", "counts"))
         text = np.concatenate([unpack(r["text"], np.uint8) for r in rows])
-        ids, all_counts = np.concatenate([unpack(r["ids"], np.int64) for r in rows]), np.concatenate(counts)
+        runs = [None if r["runs"] is None else unpack(r["runs"], np.int64) for r in rows]
+        strings = [c if n is None else np.ones(len(n), np.int64) for c, n in zip(counts, runs)]
+        ids, all_counts = np.concatenate([unpack(r["ids"], np.int64) for r in rows]), np.concatenate(strings)
         sizes = all_counts + length - 1
         found = repeated_strings(text, np.cumsum(sizes) - sizes, all_counts, ids, length)
         out, low = [], 0
-        for row, s, c in zip(rows, starts, counts):
-            high = low + c.sum()
-            at = np.repeat(s - np.cumsum(np.append(0, c[:-1])), c) + np.arange(c.sum())
-            begin, run = ranges(found[low:high], at)
+        for row, s, c, n, sent_strings in zip(rows, starts, counts, runs, strings):
+            high = low + sent_strings.sum()
+            if n is None:
+                at = np.repeat(s - np.cumsum(np.append(0, c[:-1])), c) + np.arange(c.sum())
+                begin, run = ranges(found[low:high], at)
+            else:
+                again = np.repeat(found[low:high], n)
+                begin, run = s[again], c[again]
             out.append({"chunk": row["chunk"], "starts": pack(begin), "counts": pack(run)})
             low = high
             if row["settled_starts"] is not None:

@@ -10,12 +10,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from marketpulse.llm.chunks import unpack
 from marketpulse.llm.decontaminate import benchmark_hits, without_contaminated
 from marketpulse.llm.language_model import language_model_scores
 from marketpulse.llm.line_dedup import without_repeated_lines
 from marketpulse.llm.quality import fit_quality_model, quality_score
 from marketpulse.llm.quality_rules import judged_documents
-from marketpulse.llm.repeated_text import suffix_order, without_repeated_text
+from marketpulse.llm.repeated_text import STRINGS_PER_KEY, single_strings, stretches, suffix_order, without_repeated_text
 from marketpulse.llm.simhash import fingerprint_links, near_duplicate_groups, text_fingerprint, without_near_duplicates
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -208,9 +209,10 @@ def test_repeated_rows_do_not_hide_their_lines_from_other_documents(spark):
     assert sorted((r["doc_id"] or 9, r["text"]) for r in out) == [(1, rows[0][1])] * 3 + [(2, "second"), (9, "")]
 
 
-@pytest.mark.parametrize("length", [50, 21])
-def test_repeated_text_equals_brute_force(documents, empty, length):
-    got = {r["doc_id"]: r for r in without_repeated_text(documents.dropDuplicates(["doc_id"]), length).collect()}
+@pytest.mark.parametrize("length, strings_per_key", [(50, STRINGS_PER_KEY), (21, STRINGS_PER_KEY), (50, 5)])
+def test_repeated_text_equals_brute_force(documents, empty, length, strings_per_key):
+    edited = without_repeated_text(documents.dropDuplicates(["doc_id"]), length, strings_per_key)
+    got = {r["doc_id"]: r for r in edited.collect()}
     seen = set()
     for i, text in TEXTS.items():
         data = bytes_of(text)
@@ -222,6 +224,23 @@ def test_repeated_text_equals_brute_force(documents, empty, length):
     assert without_repeated_text(empty).count() == 0
 
 
+def test_strings_around_a_shared_passage_are_dealt_out():
+    texts = [bytes_of(f"{sentence(i, 12)} {sentence(1000, 12)} {sentence(2000 + i, 12)}") for i in range(600)]
+    text = np.frombuffer(b"".join(texts), np.uint8)
+    keys, starts, counts, docs = stretches(text, np.array([len(t) for t in texts]), 50)
+    names, place = np.unique(keys, return_inverse=True)
+    common = np.flatnonzero(np.bincount(place) == len(texts))
+    assert len(common)
+    for name in common:
+        own = place == name
+        strings = {text[a + i : a + i + 50].tobytes() for a, c in zip(starts[own], counts[own]) for i in range(c)}
+        parts = np.full(own.sum(), counts[own].sum() // 100 + 1)
+        rows, settled = single_strings(text, keys[own], parts, starts[own], counts[own], docs[own], 50)
+        sizes = [len(unpack(r["ids"], np.int64)) for r in rows]
+        assert sum(sizes) == len(strings) and max(sizes) <= 200
+        assert sum(unpack(r["counts"], np.int64).sum() for r in rows) + len(settled) == counts[own].sum()
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(3)
     for alphabet in (2, 3, 256):
