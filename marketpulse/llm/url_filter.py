@@ -36,6 +36,10 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def url_suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
     """Adds the features that need no labels to rows with ``url, host, path``."""
     url = F.coalesce("url", F.lit(""))
@@ -52,7 +56,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         (F.length(url) - F.length(F.translate(url, "=", ""))).cast("double").alias("parameters"),
         F.size(F.split("host", r"\.")).cast("double").alias("host_labels"),
         F.length("host").cast("double").alias("host_length"),
-        F.substring_index("host", ".", -1).alias("suffix"),
+        url_suffix(F.col("host")).alias("suffix"),
     )
 
 
@@ -60,8 +64,9 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     """``pages`` with ``host, path, rule, verdict``, which replace columns of these names.
 
     The longest rule that fits a URL decides. The URLs that rules decide are also the
-    labelled ones from which the trees learn to judge the others; about ``max_rows`` of
-    them are used, chosen by a hash of the URL. Null and malformed URLs have an empty host
+    labelled ones from which the trees learn to judge the others. How often a suffix is
+    blocked is counted over all of them; the trees are fitted to about ``max_rows``, chosen
+    by a hash of the URL. Null and malformed URLs have an empty host
     and path and are judged by the trees. Where the rules give no examples of both
     verdicts, URLs without a rule are allowed.
     """
@@ -76,8 +81,10 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     ruled = named.withColumn("rule", rule).withColumn("ruled", verdict)
 
     labelled = ruled.where("rule is not null").select("url", "host", "path", (F.col("ruled") == "block").cast("double").alias("label"))
-    total = labelled.count()
-    share = int(min(1.0, max_rows / max(total, 1)) * 1_000_000)
+    suffixes = labelled.groupBy(url_suffix(F.col("host")).alias("suffix")).agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
+    suffixes = saved(suffixes, "labelled_suffixes")
+    total, blocked = suffixes.agg(F.sum("urls"), F.sum("blocked")).first()
+    share = int(min(1.0, max_rows / max(total or 0, 1)) * 1_000_000)
     sample = saved(lexical_features(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share)), "labelled_urls")
     base = sample.agg(F.avg("label")).first()[0]
     if base is None or base in (0.0, 1.0):
@@ -86,9 +93,10 @@ def judged_urls(pages: DataFrame, rules: list[UrlRule], max_rows: int = 100_000,
     # Both verdicts weigh the same in all, however many URLs the rules allow or block. A
     # suffix with few examples leans towards neither.
     sample = sample.withColumn("weight", F.when(F.col("label") == 1, 0.5 / base).otherwise(0.5 / (1 - base)))
-    blocked = F.sum(F.col("label") * F.col("weight"))
-    suffixes = sample.groupBy("suffix").agg(((blocked + 10) / (F.sum("weight") + 20)).alias("suffix_blocked"))
-    known = F.broadcast(suffixes)  # no more rows than the bounded sample
+    block_weight, allow_weight = 0.5 * total / blocked, 0.5 * total / (total - blocked)
+    weighted = F.col("blocked") * block_weight
+    weights = weighted + (F.col("urls") - F.col("blocked")) * allow_weight
+    known = suffixes.select("suffix", ((weighted + 10) / (weights + 20)).alias("suffix_blocked"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     training = assembler.transform(sample.join(known, "suffix")).select("label", "weight", "features")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, weightCol="weight").fit(training)

@@ -127,3 +127,14 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert 0.5 * count < docs.count() < count
     assert docs.where("n_lines = 'kept as it is'").count() == docs.count()
     assert corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count() == docs.count()
+
+
+def test_suffixes_outside_the_fitted_sample_count(spark):
+    # Made-up hosts that differ in nothing but whether their suffix is blocked.
+    suffixes = {f"{a}{b}": "block" if (i + j) % 2 else "allow" for i, a in enumerate("abcdef") for j, b in enumerate("ghijkl")}
+    rules = [UrlRule(verdict, f"{suffix}/known/") for suffix, verdict in suffixes.items()]
+    urls = [f"http://host.{s}/known/{n:04}" for s in suffixes for n in range(150)]
+    asked = {f"http://host.{s}/other/{n:04}": verdict for s, verdict in suffixes.items() for n in range(3)}
+    rows = spark.createDataFrame([(u,) for u in [*urls, *asked]], "url string")
+    out = {r["url"]: r["verdict"] for r in judged_urls(rows, rules, max_rows=60).collect()}
+    assert {u: out[u] for u in asked} == asked
