@@ -16,7 +16,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 #: Measures of a text, each with the least spread that counts as ordinary variation.
-MEASURES = {"symbols_per_word": 0.05, "duplicate_line_share": 0.1, "repeated_word_share": 0.1, "word_length": 1.0}
+MEASURES = {"symbols_per_word": 0.05, "duplicate_line_share": 0.1, "repeated_word_share": 0.02, "word_length": 1.0}
 
 
 def let(value: Column, body) -> Column:

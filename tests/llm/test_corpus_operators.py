@@ -292,6 +292,14 @@ def test_quality_rules_count_like_brute_force(documents, empty):
     assert judged_documents(empty).count() == 0
 
 
+def test_unusual_repetition_is_rejected_below_the_base_rule(spark):
+    words = sentence(500, 100).split()
+    rows = [(i, sentence(i, 100), "en", "src0") for i in range(150)] + [(150, " ".join(words[:90] + words[:10]), "en", "src0")]
+    out = by_id(judged_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "n_repeat_words", "base_failed", "kept")
+    assert out[150] == (20, False, False)
+    assert all(out[i] == (0, False, True) for i in range(150))
+
+
 def test_quality_classifier_on_held_out_rows(spark, empty):
     # Made-up labels: shouted texts full of symbols are bad.
     good = [(i, sentence(i, 40 + i % 50), 1) for i in range(300)]
