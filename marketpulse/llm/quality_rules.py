@@ -74,41 +74,45 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def usual_limits(measured: DataFrame, by: list[str], reach: float, least_rows: int) -> DataFrame:
     """Upper limit of every measure per group of ``by``, from quantile sketches.
 
-    The sketches of single groups are merged into one per first column of ``by`` and one
-    of all rows, which stand in for groups with fewer than ``least_rows`` texts.
+    The sketches of single groups are merged into one per first column of ``by`` and one of
+    all rows. Quartiles of a group are blended with the wider ones by its number of texts;
+    at ``least_rows`` both weigh the same. How long words are depends on the language, so
+    for that nothing wider than the first column of ``by`` counts.
     """
     sketches = measured.groupBy(*by).agg(
         F.count("*").alias("rows"), *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in MEASURES]
     )
     sketches = saved(sketches, "quantile_sketches")
 
-    def limits(df: DataFrame, suffix: str) -> list[Column]:
-        quantile = lambda m, q: F.expr(f"kll_sketch_get_quantile_double({m}, {q}D)")
+    def quartiles(suffix: str) -> list[Column]:
         return [
-            (quantile(m, 0.75) + reach * F.greatest(quantile(m, 0.75) - quantile(m, 0.25), F.lit(spread))).alias(f"{m}{suffix}")
-            for m, spread in MEASURES.items()
+            F.expr(f"kll_sketch_get_quantile_double({m}, {q}D)").alias(f"{m}_{name}{suffix}")
+            for m in MEASURES
+            for name, q in (("low", 0.25), ("high", 0.75))
         ]
 
+    def blended(quartile: str, rows: str, wider: Column) -> Column:
+        own = F.col(rows) / (F.col(rows) + least_rows)
+        return own * F.col(quartile) + (1 - own) * wider
+
+    def limit(m: str, spread: float) -> Column:
+        low, high = (
+            blended(f"{q}_a", "rows_a", F.col(f"{q}_b") if m == "word_length" else blended(f"{q}_b", "rows_b", F.col(f"{q}_c")))
+            for q in (f"{m}_low", f"{m}_high")
+        )
+        return high + reach * F.greatest(high - low, F.lit(spread))
+
     merge = [F.expr(f"kll_merge_agg_double({m})").alias(m) for m in MEASURES]
     wide = sketches.groupBy(by[0]).agg(F.sum("rows").alias("rows"), *merge)
     every = sketches.agg(F.sum("rows").alias("rows"), *merge)
     a, b, c = (
-        df.select(*keys, F.col("rows").alias(f"rows{s}"), *limits(df, s))
+        df.select(*keys, F.col("rows").alias(f"rows{s}"), *quartiles(s))
         for df, keys, s in ((sketches, by, "_a"), (wide, [F.col(by[0]).alias("_wide")], "_b"), (every, [], "_c"))
     )
     return (
         a.join(b, F.col(by[0]).eqNullSafe(F.col("_wide")), "left")
         .join(F.broadcast(c))
-        .select(
-            *by,
-            *[
-                F.when(F.col("rows_a") >= least_rows, F.col(f"{m}_a"))
-                .when(F.col("rows_b") >= least_rows, F.col(f"{m}_b"))
-                .otherwise(F.col(f"{m}_c"))
-                .alias(f"{m}_limit")
-                for m in MEASURES
-            ],
-        )
+        .select(*by, *[limit(m, spread).alias(f"{m}_limit") for m, spread in MEASURES.items()])
     )
 
 
@@ -125,7 +129,8 @@ def judged_documents(
     ``base_failed`` marks texts of fewer than ``least_words`` words or with more than
     ``most_repeated_percent`` of their words in repeated runs. Of the others, ``kept`` is
     false if any measure lies more than ``reach`` interquartile ranges above the upper
-    quartile of the text's language and source. Null languages and sources are groups of
+    quartile of the text's language and source, which in small groups lean on those of more
+    texts. Null languages and sources are groups of
     their own; all other columns of ``documents`` are dropped but for ``doc_id``.
     """
     counted = text_measures(documents.select("doc_id", *by, "text"))

@@ -300,6 +300,13 @@ def test_unusual_repetition_is_rejected_below_the_base_rule(spark):
     assert all(out[i] == (0, False, True) for i in range(150))
 
 
+def test_long_words_of_a_rare_language_are_usual(spark):
+    rows = [(i, sentence(i, 40), "en", "src0") for i in range(150)]
+    rows += [(i, " ".join(a + b + c + d for a, b, c, d in zip(*[iter(sentence(i, 160).split())] * 4)), "rare", f"src{i % 2}") for i in range(150, 155)]
+    out = by_id(judged_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "base_failed", "kept")
+    assert set(out.values()) == {(False, True)}
+
+
 def test_quality_classifier_on_held_out_rows(spark, empty):
     # Made-up labels: shouted texts full of symbols are bad.
     good = [(i, sentence(i, 40 + i % 50), 1) for i in range(300)]
