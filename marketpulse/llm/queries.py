@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.llm.decontaminate import benchmark_hits
+from marketpulse.llm.fingerprints import edited_fingerprints
 from marketpulse.llm.language_model import language_model_scores
 from marketpulse.llm.line_dedup import without_repeated_lines
 from marketpulse.llm.packing import packed_pieces
 from marketpulse.llm.quality import fit_quality_model, quality_score
 from marketpulse.llm.quality_rules import judged_documents
+from marketpulse.llm.ranked_search import ranked_documents
 from marketpulse.llm.repeated_text import without_repeated_text
 from marketpulse.llm.simhash import near_duplicate_groups
 from marketpulse.llm.storage import read_corpus
 from marketpulse.llm.url_filter import UrlRule, judged_urls
 from marketpulse.llm.warc import capture_history, read_captures, write_archives
+from marketpulse.llm.whitening import whitened_embeddings
 
 QUALITY_THRESHOLD = 0.7
 
@@ -125,3 +128,19 @@ def document_repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match the text of every benchmark item best."""
+    return ranked_documents(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"), k=50)
+
+
+def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions in which they vary most, each scaled to variance 1."""
+    return whitened_embeddings(read_corpus(spark, base_dir, "embeddings"), components=16)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with those of its edited text and of the next document."""
+    prints = edited_fingerprints(read_corpus(spark, base_dir, "documents"))
+    return prints.withColumnRenamed("edited", "edited_sha256")
