@@ -1,7 +1,11 @@
 """CSV folders round-trip exactly; reading the feed from CSV binds columns by name."""
 
 import datetime as dt
+import gzip
 
+import pytest
+
+from marketpulse.plans.jobs import ingest_feed_csv
 from marketpulse.schemas import MARKET_DAILY
 from marketpulse.sources.sinks import read_csv_folder, write_csv_folder
 from marketpulse.sources.tables import read_feed_csv
@@ -40,3 +44,38 @@ def test_feed_csv_binds_by_header_name(spark, tmp_path):
     row = read_feed_csv(spark, str(path)).first()
     assert (row["date"], row["zip_code"], row["mls_listings"], row["od_home_visits"]) == ("2024-01-01", "10000", "1,204", "5")
     assert row["received_at"] is None
+
+
+HEADER = "date,price_band,zip_code,mls_listings,mls_contracts,od_listings,od_contracts,od_home_visits,received_at\n"
+
+
+def test_every_feed_file_is_bound_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "feed files"
+    folder.mkdir()
+    (folder / "a.csv").write_text(HEADER + '2024-01-01,<$200K,10000,"1,100",5,3,2,1,2024-01-02 00:00:00.000001\n')
+    (folder / "b.csv").write_text(
+        "note,od_home_visits,note,mls_contracts,mls_listings,od_listings,od_contracts,received_at,zip_code,price_band,date\n"
+        'x,1,"y\nz",5,"1,100",3,2,2024-01-02 00:00:00.000001,10000,"",2024-01-01\n'
+    )
+    (folder / "c.csv.gz").write_bytes(gzip.compress((HEADER + "2024-01-01,,10000,1100,5,3,2,1,\n").encode()))
+    (folder / "d.csv").write_text("")
+    (folder / "_ignored.csv").write_text("nothing\n")
+    rows = read_feed_csv(spark, str(folder)).collect()
+    counts = [(r["mls_listings"].replace(",", ""), *r[4:8]) for r in rows]
+    assert counts == [("1100", "5", "3", "2", "1")] * 3
+    assert {r["price_band"] for r in rows} == {"<$200K", "", None}
+    clean = ingest_feed_csv(spark, str(folder))
+    assert clean.count() == 3 and clean.schema == MARKET_DAILY
+
+
+@pytest.mark.parametrize("header", [HEADER.replace("mls_contracts", "contracts"), HEADER.replace("zip_code", "date")])
+def test_a_feed_file_without_a_needed_column_fails(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text(HEADER)
+    (tmp_path / "b.csv").write_text(header)
+    with pytest.raises(ValueError, match="b.csv"):
+        read_feed_csv(spark, str(tmp_path))
+
+
+def test_a_folder_of_empty_feed_files_has_no_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    assert read_feed_csv(spark, str(tmp_path)).count() == 0
