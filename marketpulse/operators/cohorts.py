@@ -190,6 +190,32 @@ def first_week_unique_visitors(homes: DataFrame, visits: DataFrame) -> DataFrame
     )
 
 
+def returning_first_week_visitors(homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """How many first-week visitors of each cohort come back to its homes after their first week.
+
+    A customer returns with a visit to any home of the cohort that is past that home's first
+    week and later than the customer's own first first-week visit. One aggregation per cohort
+    and customer finds both moments, so repeated rows change nothing.
+    """
+    windows = first_week_windows(homes).select("home_id", "window_start", "window_end", *COHORT)
+    known = visits.where("home_id is not null and customer_id is not null").select("home_id", "customer_id", "visited_at")
+    since_listed = known.join(windows, "home_id").where(F.col("visited_at") >= F.col("window_start"))
+    in_window = F.col("visited_at") <= F.col("window_end")
+    customers = since_listed.groupBy(*COHORT, "customer_id").agg(
+        F.min(F.when(in_window, F.col("visited_at"))).alias("first_visit"),
+        F.max(F.when(~in_window, F.col("visited_at"))).alias("last_return"),
+    )
+    return (
+        customers.where("first_visit is not null")
+        .groupBy(*COHORT)
+        .agg(
+            F.count("*").alias("first_week_visitors"),
+            F.count_if(F.col("last_return") > F.col("first_visit")).alias("returning_visitors"),
+        )
+        .withColumn("returning_share", F.col("returning_visitors") / F.col("first_week_visitors"))
+    )
+
+
 def approx_first_week_unique_visitors(
     homes: DataFrame, visits: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:

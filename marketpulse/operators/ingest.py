@@ -146,11 +146,26 @@ def merge_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
     greater; new keys are inserted and no key is deleted. Re-applying the same batch
     changes nothing. Stored rows win ties, so an older or equal arrival never overwrites.
     """
+    return merge_with_changes(stored, batch).select(*CLEAN_COLUMNS)
+
+
+def merge_with_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The merged table of :func:`merge_latest` with ``is_new`` and ``is_changed``.
+
+    ``is_new`` marks rows that come from the batch, ``is_changed`` those among them whose
+    key is new or had other counts.
+    """
     tagged = stored.select(*CLEAN_COLUMNS, F.lit(1).alias("_stored")).unionByName(
         batch.select(*CLEAN_COLUMNS, F.lit(0).alias("_stored"))
     )
     others = [c for c in CLEAN_COLUMNS if c not in FEED_KEY and c != "received_at"]
     best = F.max(F.struct("received_at", "_stored", *others)).alias("_best")
-    return tagged.groupBy(*FEED_KEY).agg(best).select(
-        *FEED_KEY, *[F.col(f"_best.{c}").alias(c) for c in ["received_at", *others]]
-    ).select(*CLEAN_COLUMNS)
+    before = F.max(F.when(F.col("_stored") == 1, F.struct(*others))).alias("_before")
+    is_new = F.col("_best._stored") == 0
+    counts = F.struct(*[F.col(f"_best.{c}").alias(c) for c in others])
+    return tagged.groupBy(*FEED_KEY).agg(best, before).select(
+        *FEED_KEY,
+        *[F.col(f"_best.{c}").alias(c) for c in CLEAN_COLUMNS if c not in FEED_KEY],
+        is_new.alias("is_new"),
+        (is_new & ~F.col("_before").eqNullSafe(counts)).alias("is_changed"),
+    )

@@ -204,3 +204,37 @@ def missing_segment_days(clean: DataFrame) -> DataFrame:
         F.col("price_band").isNotNull() & F.col("zip_code").isNotNull()
     ).select("date", "price_band", "zip_code")
     return grid.join(present, ["date", "price_band", "zip_code"], "left_anti")
+
+
+def unusual_daily_counts(
+    clean: DataFrame, days: int = 28, least_values: int = 14, limit: float = 4.0, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Counts far from their own level over the ``days`` days before: ``date, price_band, zip_code, measure, value, expected, spread, deviation``.
+
+    The level is the mean and sample deviation (1 at least) of the same count, band and zip
+    code; with fewer than ``least_values`` values a count is not judged. A segment has one
+    row a day, so no window grows with the data.
+    """
+    rows = clean.where("price_band is not null and zip_code is not null")
+    before = Window.partitionBy("price_band", "zip_code").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    judged = []
+    for m in measures:
+        judged.append(
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.col(m).cast("double").alias("value"),
+                F.count(m).over(before).alias("values_before"),
+                F.avg(m).over(before).alias("expected"),
+                F.greatest(F.stddev_samp(m).over(before), F.lit(1.0)).alias("spread"),
+            ).alias(f"_{m}")
+        )
+    long = rows.select("date", "price_band", "zip_code", *judged).select(
+        "date", "price_band", "zip_code", F.inline(F.array(*[f"_{m}" for m in measures]))
+    )
+    deviation = (F.col("value") - F.col("expected")) / F.col("spread")
+    return (
+        long.where(F.col("values_before") >= least_values)
+        .withColumn("deviation", deviation)
+        .where(F.abs("deviation") > limit)
+        .drop("values_before")
+    )

@@ -96,3 +96,33 @@ def top_segments(trend: DataFrame, segment: str, metric: str, k: int = 10) -> Da
     return ranked.where(F.col("rank") <= k).select(
         "period_start", "period", F.col("rank").cast("int").alias("rank"), segment, metric
     )
+
+
+def mix_adjusted_conversion(clean: DataFrame) -> DataFrame:
+    """Per month, the company's conversion against the market's, split into mix and performance.
+
+    The contracts to expect are the company's listings at the market's conversion of the
+    same day, band and zip code. ``conversion_vs_market`` is the product of ``mix_effect``
+    (where the company lists) and ``adjusted_conversion_vs_market`` (how well it converts
+    there). A ratio that would divide by 0 is null.
+    """
+    needed = ["price_band", "zip_code", "mls_contracts", "od_listings", "od_contracts"]
+    rows = clean.dropna(subset=needed).where("mls_listings > 0")
+    counts = rows.select("date", *[F.col(c).cast("double").alias(c) for c in ("mls_listings", "mls_contracts", "od_listings", "od_contracts")])
+    sums = counts.groupBy(F.trunc("date", "month").alias("period_start")).agg(
+        F.sum("mls_listings").alias("mls_listings"),
+        F.sum("mls_contracts").alias("mls_contracts"),
+        F.sum("od_listings").alias("od_listings"),
+        F.sum("od_contracts").alias("od_contracts"),
+        F.sum(F.col("od_listings") * F.col("mls_contracts") / F.col("mls_listings")).alias("expected_contracts"),
+    )
+    market = F.try_divide("mls_contracts", "mls_listings")
+    return sums.select(
+        "period_start",
+        F.date_format("period_start", "yyyy-MM").alias("period"),
+        "od_contracts",
+        "expected_contracts",
+        F.try_divide(F.try_divide("od_contracts", "od_listings"), market).alias("conversion_vs_market"),
+        F.try_divide(F.try_divide("expected_contracts", "od_listings"), market).alias("mix_effect"),
+        F.try_divide("od_contracts", "expected_contracts").alias("adjusted_conversion_vs_market"),
+    )

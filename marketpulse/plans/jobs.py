@@ -16,6 +16,7 @@ from marketpulse.operators import (
     activity,
     cohorts,
     forecast,
+    history,
     ingest,
     profiling,
     propensity,
@@ -114,22 +115,6 @@ def market_daily_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.restatements(raw_feed(spark, base_dir))
 
 
-def upsert_feed_batch(
-    spark: SparkSession, stored_path: str, batch_raw: DataFrame, out_path: str, quarantine_path: str
-) -> DataFrame:
-    """Merge a raw feed batch into the clean table stored at ``stored_path``.
-
-    Invalid batch rows go to ``quarantine_path``; valid rows replace stored rows of their
-    key only when they arrived later. The merged table is written to ``out_path``.
-    Applying the same batch again yields the same table.
-    """
-    write_table(ingest.rejected_rows(batch_raw), quarantine_path)
-    stored = spark.read.schema(MARKET_DAILY).parquet(stored_path)
-    merged = ingest.merge_latest(stored, ingest.latest_per_key(ingest.valid_rows(batch_raw)))
-    write_table(merged, out_path)
-    return spark.read.schema(MARKET_DAILY).parquet(out_path)
-
-
 def daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the daily metrics table: counts and the seven ratios per date, band and zip."""
     path = table_dir(spark, base_dir, "market_daily_metrics")
@@ -206,6 +191,14 @@ def monthly_ratio_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return revisions.monthly_ratio_revisions(ingest.valid_rows(raw_feed(spark, base_dir)))
 
 
+def market_daily_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every version of the feed's daily counts with the time it held."""
+    path = table_dir(spark, base_dir, "market_daily_history")
+    versions = history.market_daily_history(ingest.valid_rows(raw_feed(spark, base_dir)))
+    write_table(versions, path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 # ---------------------------------------------------------------------------------------
 # Reports on ratio trends
 
@@ -236,6 +229,11 @@ def top_zips_by_contract_share(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def mix_adjusted_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the company converts better than the market or lists where homes sell well."""
+    return reports.mix_adjusted_conversion(clean_feed(spark, base_dir))
+
+
 def contract_rate_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear-trend forecast of monthly conversion rates per band and zip, three months out."""
     trend = performance_trend(
@@ -333,6 +331,11 @@ def missing_segment_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.missing_segment_days(clean_feed(spark, base_dir))
 
 
+def unusual_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed counts far from the recent level of their price band and zip code."""
+    return profiling.unusual_daily_counts(clean_feed(spark, base_dir))
+
+
 def segment_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.segment_grid(clean_feed(spark, base_dir))
 
@@ -382,6 +385,10 @@ def first_week_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.first_week_unique_visitors(_homes(spark, base_dir), _visits(spark, base_dir))
 
 
+def returning_first_week_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.returning_first_week_visitors(_homes(spark, base_dir), _visits(spark, base_dir))
+
+
 def approx_first_week_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.approx_first_week_unique_visitors(_homes(spark, base_dir), _visits(spark, base_dir))
 

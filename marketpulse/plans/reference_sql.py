@@ -523,6 +523,93 @@ EXPORT_MEASURE_CSV_SQL = (
     "SELECT period AS date, value AS od_home_visits FROM trend WHERE measure = 'od_home_visits'"
 )
 
+MARKET_DAILY_HISTORY_SQL = f"""
+WITH {CLEAN_CTE},
+moments AS (
+    SELECT *, row({", ".join(_MEASURES)}) AS counts FROM valid
+    QUALIFY row_number() OVER (
+        PARTITION BY date, price_band, zip_code, received_at
+        ORDER BY {", ".join(f"{m} DESC NULLS LAST" for m in _MEASURES)}
+    ) = 1
+),
+compared AS (
+    SELECT *, lag(counts) OVER w AS before, row_number() OVER w AS place FROM moments
+    WINDOW w AS (PARTITION BY date, price_band, zip_code ORDER BY received_at)
+)
+SELECT date, price_band, zip_code, {", ".join(_MEASURES)}, received_at AS known_from,
+       lead(received_at) OVER (PARTITION BY date, price_band, zip_code ORDER BY received_at) AS known_to
+FROM compared WHERE place = 1 OR counts IS DISTINCT FROM before"""
+
+_UNUSUAL_PARTS = "\nUNION ALL\n".join(
+    f"""SELECT a.date, a.price_band, a.zip_code, '{m}' AS measure, CAST(any_value(a.{m}) AS DOUBLE) AS value,
+       avg(b.{m}) AS expected, greatest(stddev_samp(b.{m}), 1.0) AS spread
+FROM clean a JOIN clean b ON a.price_band = b.price_band AND a.zip_code = b.zip_code AND a.date - b.date BETWEEN 1 AND 28
+GROUP BY ALL HAVING count(b.{m}) >= 14"""
+    for m in _MEASURES
+)
+UNUSUAL_DAILY_COUNTS_SQL = f"""
+WITH {CLEAN_CTE},
+judged AS ({_UNUSUAL_PARTS})
+SELECT *, (value - expected) / spread AS deviation FROM judged WHERE abs((value - expected) / spread) > 4"""
+
+MIX_ADJUSTED_CONVERSION_SQL = f"""
+WITH {CLEAN_CTE},
+monthly AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS period_start, strftime(date, '%Y-%m') AS period,
+           sum(od_contracts)::DOUBLE AS od_contracts, sum(od_listings::DOUBLE * mls_contracts / mls_listings) AS expected_contracts,
+           sum(od_listings)::DOUBLE AS od_listings, sum(mls_contracts)::DOUBLE / sum(mls_listings)::DOUBLE AS market
+    FROM clean
+    WHERE price_band IS NOT NULL AND zip_code IS NOT NULL AND mls_contracts IS NOT NULL AND od_listings IS NOT NULL
+      AND od_contracts IS NOT NULL AND mls_listings > 0
+    GROUP BY ALL
+)
+SELECT period_start, period, od_contracts, expected_contracts,
+       od_contracts / nullif(od_listings, 0) / nullif(market, 0) AS conversion_vs_market,
+       expected_contracts / nullif(od_listings, 0) / nullif(market, 0) AS mix_effect,
+       od_contracts / nullif(expected_contracts, 0) AS adjusted_conversion_vs_market
+FROM monthly"""
+
+RETURNING_FIRST_WEEK_VISITORS_SQL = f"""
+WITH {_LISTED_CTE},
+seen AS (
+    SELECT l.listing_month, l.market_name, v.customer_id, v.visited_at,
+           v.visited_at > CAST(l.list_date AS TIMESTAMP) + INTERVAL 7 DAY AS is_later
+    FROM listed l JOIN home_visits v ON v.home_id = l.home_id AND v.visited_at >= CAST(l.list_date AS TIMESTAMP)
+    WHERE v.customer_id IS NOT NULL
+),
+firsts AS (
+    SELECT listing_month, market_name, customer_id, min(visited_at) AS first_visit FROM seen WHERE NOT is_later GROUP BY ALL
+)
+SELECT f.listing_month, f.market_name, count(*) AS first_week_visitors, count(*) FILTER (WHERE came_back) AS returning_visitors,
+       count(*) FILTER (WHERE came_back) / count(*) AS returning_share
+FROM (
+    SELECT f.*, EXISTS (
+        SELECT 1 FROM seen s WHERE s.is_later AND s.visited_at > f.first_visit AND s.customer_id = f.customer_id
+          AND s.listing_month = f.listing_month AND s.market_name IS NOT DISTINCT FROM f.market_name
+    ) AS came_back
+    FROM firsts f
+) f GROUP BY ALL"""
+
+
+def changed_months_sql(cut: str) -> str:
+    """Months and zip codes whose clean counts rows received from ``cut`` on have changed."""
+    old = CLEAN_CTE.replace("checked", "old_checked").replace("valid AS", "old_valid AS").replace("FROM valid", "FROM old_valid")
+    old = old.replace("clean AS", "old_clean AS").replace("FROM market_daily", f"FROM market_daily WHERE received_at < TIMESTAMP '{cut}'")
+    differs = " OR ".join(f"c.{m} IS DISTINCT FROM o.{m}" for m in _MEASURES)
+    return f"""
+WITH {CLEAN_CTE},{old},
+changed AS (
+    SELECT CAST(date_trunc('month', c.date) AS DATE) AS period_start, c.zip_code, count(DISTINCT c.date) AS changed_days
+    FROM clean c LEFT JOIN old_clean o
+      ON o.date = c.date AND o.price_band IS NOT DISTINCT FROM c.price_band AND o.zip_code = c.zip_code
+    WHERE c.zip_code IS NOT NULL AND (o.date IS NULL OR {differs})
+    GROUP BY ALL
+),
+trend AS ({PERFORMANCE_TREND_BY_ZIP_MONTHLY_SQL})
+SELECT period_start, period, zip_code, changed_days, {", ".join(_METRICS)}
+FROM trend JOIN changed USING (period_start, zip_code)"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "load_market_daily": LOAD_MARKET_DAILY_SQL,
@@ -578,6 +665,11 @@ REFERENCE_SQL: dict[str, str] = {
     "months_outperforming_market": MONTHS_OUTPERFORMING_MARKET_SQL,
     "zip_outperformance_summary": ZIP_OUTPERFORMANCE_SUMMARY_SQL,
     "top_zips_by_contract_share": TOP_ZIPS_BY_CONTRACT_SHARE_SQL,
+    "market_daily_history": MARKET_DAILY_HISTORY_SQL,
+    "unusual_daily_counts": UNUSUAL_DAILY_COUNTS_SQL,
+    "mix_adjusted_conversion": MIX_ADJUSTED_CONVERSION_SQL,
+    "returning_first_week_visitors": RETURNING_FIRST_WEEK_VISITORS_SQL,
+    "refresh_changed_months": changed_months_sql("2024-12-01 00:00:00"),
     "upsert_market_daily": LOAD_MARKET_DAILY_SQL,
     "stream_market_daily": LOAD_MARKET_DAILY_SQL,
     "stream_market_daily_metrics": PERFORMANCE_TREND_DAILY_SQL,
