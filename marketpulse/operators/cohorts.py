@@ -58,7 +58,7 @@ def offered_home_ids(offers: DataFrame) -> DataFrame:
     return offers.where(F.col("home_id").isNotNull()).select("home_id").distinct()
 
 
-def _listed_groups(homes: DataFrame) -> DataFrame:
+def listed_groups(homes: DataFrame) -> DataFrame:
     """Listed rows collapsed to distinct ``(home_id, list_date, cohort)`` with a row count."""
     return (
         listed_home_cohorts(homes)
@@ -74,32 +74,16 @@ def _with_offer_flag(groups: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _percentage(flagged_rows: Column, all_rows: Column) -> Column:
+def percentage(flagged_rows: Column, all_rows: Column) -> Column:
     return (flagged_rows.cast("double") * F.lit(100.0) / all_rows.cast("double")).alias("offer_percentage")
 
 
-def monthly_offer_percentage(
-    homes: DataFrame, offers: DataFrame, cohorts: DataFrame | None = None
-) -> DataFrame:
-    """Percentage of a cohort's listed rows (null ids included) whose home got an offer.
-
-    ``cohorts`` optionally limits the result to the listed ``(listing_month,
-    market_name)`` pairs (null markets match null).
-    """
-    groups = _listed_groups(homes)
-    if cohorts is not None:
-        cond = (groups["listing_month"] == cohorts["listing_month"]) & groups["market_name"].eqNullSafe(
-            cohorts["market_name"]
-        )
-        groups = groups.join(cohorts, cond, "left_semi")
-    flagged = _with_offer_flag(groups, offers)
+def monthly_offer_percentage(homes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Percentage of a cohort's listed rows (null ids included) whose home got an offer."""
+    flagged = _with_offer_flag(listed_groups(homes), offers)
     return (
         flagged.groupBy(*COHORT)
-        .agg(
-            _percentage(
-                F.sum(F.col("listed_rows") * F.col("has_offer")), F.sum("listed_rows")
-            )
-        )
+        .agg(percentage(F.sum(F.col("listed_rows") * F.col("has_offer")), F.sum("listed_rows")))
         .orderBy(*cohort_order())
     )
 
@@ -277,24 +261,24 @@ def offer_rate_by_early_visits(homes: DataFrame, offers: DataFrame, visits: Data
         .distinct()
         .withColumn("early_visited", F.lit(True))
     )
-    groups = _listed_groups(homes).join(early, ["home_id", "list_date"], "left").withColumn(
+    groups = listed_groups(homes).join(early, ["home_id", "list_date"], "left").withColumn(
         "early_visited", F.coalesce(F.col("early_visited"), F.lit(False))
     )
     flagged = _with_offer_flag(groups, offers)
     return flagged.groupBy(*COHORT, "early_visited").agg(
         F.sum("listed_rows").cast("bigint").alias("listed_rows"),
-        _percentage(F.sum(F.col("listed_rows") * F.col("has_offer")), F.sum("listed_rows")),
+        percentage(F.sum(F.col("listed_rows") * F.col("has_offer")), F.sum("listed_rows")),
     )
 
 
 def cohort_scorecard(homes: DataFrame, offers: DataFrame, visits: DataFrame) -> DataFrame:
     """Homes listed, offer percentage and first-week visitors per cohort, in one row."""
-    flagged = _with_offer_flag(_listed_groups(homes), offers)
+    flagged = _with_offer_flag(listed_groups(homes), offers)
     base = flagged.groupBy(*COHORT).agg(
         F.sum(F.when(F.col("home_id").isNotNull(), F.col("listed_rows")).otherwise(0))
         .cast("bigint")
         .alias("total_listed_homes"),
-        _percentage(F.sum(F.col("listed_rows") * F.col("has_offer")), F.sum("listed_rows")),
+        percentage(F.sum(F.col("listed_rows") * F.col("has_offer")), F.sum("listed_rows")),
     )
     visitors = (
         first_week_visitors_per_home(homes, visits)

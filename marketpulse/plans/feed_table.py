@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from marketpulse.operators import ingest
 from marketpulse.operators.trends import performance_trend
 from marketpulse.schemas import MARKET_DAILY, METRICS
+from marketpulse.session import temporary_results
 from marketpulse.sources.monthly import read_months, touched_months, write_months
 from marketpulse.sources.sinks import stored, write_table
 
@@ -45,17 +46,16 @@ def merged_months(spark: SparkSession, table: str, batch_raw: DataFrame, before:
     return merged.where(F.trunc("date", "month").isin(touched_months(merged.where("is_new"))))
 
 
-def upsert_feed_batch(
-    spark: SparkSession, table: str, batch_raw: DataFrame, quarantine_path: str, version: int | None = None
-) -> DataFrame:
+def upsert_feed_batch(spark: SparkSession, table: str, batch_raw: DataFrame, quarantine_path: str) -> DataFrame:
     """Merge a raw feed batch into the clean table stored by month at ``table``, and return that table.
 
     Invalid rows go to ``quarantine_path``; a valid row replaces the stored row of its key
-    only when it arrived later. ``version`` numbers the update, by default by the time; a
-    repeated number replaces the earlier attempt. The first batch creates the table.
+    only when it arrived later. The first batch creates the table.
     """
     write_table(ingest.rejected_rows(batch_raw), quarantine_path)
-    write_months(merged_months(spark, table, batch_raw, version).select(*MARKET_DAILY.fieldNames()), table, version or time.time_ns())
+    with temporary_results(spark):
+        merged = merged_months(spark, table, batch_raw)
+        write_months(merged.select(*MARKET_DAILY.fieldNames()), table, time.time_ns())
     return read_feed_table(spark, table)
 
 

@@ -12,10 +12,15 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Keeps the state of streams on disk, so that it can outgrow an executor's memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -32,6 +37,7 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():
@@ -95,3 +101,33 @@ def current_version(spark: SparkSession, base_dir: str, name: str, marker: str =
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` (streaming checkpoints and sinks)."""
     return f"{shared_dir(spark)}/marketpulse/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_results: ContextVar[list[str] | None] = ContextVar("intermediate_results", default=None)
+
+
+def result_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for an intermediate result."""
+    path = run_dir(spark, name)
+    made = _results.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the intermediate results that jobs wrote in it.
+
+    Write or collect what the block computes before it ends: frames from inside it can't be
+    read afterwards.
+    """
+    token = _results.set([])
+    try:
+        yield
+    finally:
+        made = _results.get()
+        _results.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

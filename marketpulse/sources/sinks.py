@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketpulse.session import run_dir
+from marketpulse.session import result_dir
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Read-side null marker that never occurs in data: an unquoted empty field still reads as
@@ -66,7 +66,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     For results that several branches of one job start from, so that none of them reads
     and cleans the inputs again.
     """
-    path = run_dir(df.sparkSession, name)
+    path = result_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

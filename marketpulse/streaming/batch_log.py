@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_ID = "batch_id"
-HOME_BUCKET = "home_bucket"
-HOME_BUCKETS = 16
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -36,15 +34,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | Non
 
 
 def touched_values(df: DataFrame, column: str) -> list:
-    """Distinct non-null values of a partition column in a micro-batch: days or id buckets."""
+    """Distinct non-null values of a partition column in a micro-batch."""
     return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
 
 
-def with_home_bucket(df: DataFrame) -> DataFrame:
-    """Adds the bucket of ``home_id`` by which logs of homes are partitioned."""
-    return df.withColumn(HOME_BUCKET, F.pmod(F.hash("home_id"), F.lit(HOME_BUCKETS)))
-
-
 def read_batches(
     spark: SparkSession, root: str, schema: T.StructType, up_to: int | None = None
 ) -> DataFrame:

@@ -1,41 +1,45 @@
 """Continuous ingest of the daily activity feed.
 
 The feed is read as a file stream with the declared raw schema. Every micro-batch is
-validated as in the batch ingest: invalid rows go to a quarantine log, valid rows (reduced
-to the latest row per key within the batch) to the clean-row log. The stored clean table
-is the latest row per key over the whole log, so a restatement with a later
-``received_at`` replaces the earlier counts of its key, and a duplicate delivery changes
-nothing. Optionally, each batch recomputes the daily ratios of exactly the dates it
-touched, keeping the daily metrics current.
+validated as in the batch ingest: invalid rows go to a quarantine log, valid rows are merged
+into the clean table, which is kept by month. A batch reads and rewrites only the months it
+has news for, so its cost does not grow with the number of batches before it. Optionally the
+daily ratios of the same months are published with it.
 
 Restart safety: the checkpoint records which input files each batch covered; a batch
-replayed after a failure rewrites its own ``batch_id`` folders, so nothing is lost or
-applied twice.
+replayed after a failure starts from the table as it was before and replaces its own output,
+so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.operators.ingest import latest_per_key, rejected_rows, valid_rows
+from marketpulse.operators.ingest import rejected_rows
 from marketpulse.operators.trends import performance_trend
+from marketpulse.plans.feed_table import merged_months, read_feed_table
 from marketpulse.plans.jobs import QUARANTINE_SCHEMA
 from marketpulse.schemas import MARKET_DAILY, METRICS, RAW_MARKET_DAILY
-from marketpulse.session import run_dir
-from marketpulse.streaming.batch_log import BATCH_ID, newest_per_key, read_batches, touched_values, write_batch
+from marketpulse.session import run_dir, temporary_results
+from marketpulse.sources.monthly import read_months, write_months
+from marketpulse.streaming.batch_log import BATCH_ID, read_batches, write_batch
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
-# The clean table with the month by which its log is partitioned.
-CLEAN_LOG_SCHEMA = T.StructType([*MARKET_DAILY.fields, T.StructField("month", T.DateType())])
+DAILY_METRICS = T.StructType(
+    [
+        T.StructField("period_start", T.DateType()),
+        T.StructField("period", T.StringType()),
+        *[T.StructField(m, T.DoubleType()) for m in METRICS],
+    ]
+)
 
 
 def _paths(root: str) -> dict[str, str]:
     return {
         "quarantine": f"{root}/quarantine",
-        "clean_log": f"{root}/clean_log",
-        "metrics_log": f"{root}/metrics_log",
+        "clean": f"{root}/clean",
+        "metrics": f"{root}/metrics",
         "checkpoint": f"{root}/_checkpoint",
     }
 
@@ -48,7 +52,7 @@ def run_feed_ingest(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Consume all feed files landing in folder ``source`` into the logs under ``root``.
+    """Consume all feed files landing in folder ``source`` into the tables under ``root``.
 
     Runs until caught up, then stops; calling it again later resumes from the checkpoint.
     """
@@ -58,15 +62,11 @@ def run_feed_ingest(
         session = batch.sparkSession
         batch = batch.persist()
         write_batch(rejected_rows(batch), paths["quarantine"], batch_id)
-        latest = latest_per_key(valid_rows(batch)).withColumn("month", F.trunc("date", "month"))
-        write_batch(latest, paths["clean_log"], batch_id, partition_by="month")
-        if with_metrics:
-            days = touched_values(valid_rows(batch), "date")
-            months = sorted({d.replace(day=1) for d in days})
-            log = read_batches(session, paths["clean_log"], CLEAN_LOG_SCHEMA, up_to=batch_id)
-            touched = log.where(F.col("month").isin(months) & F.col("date").isin(days))
-            current = latest_per_key(touched.drop("month", BATCH_ID))
-            write_batch(performance_trend(current, grain="daily"), paths["metrics_log"], batch_id)
+        with temporary_results(session):
+            merged = merged_months(session, paths["clean"], batch, before=batch_id)
+            if with_metrics:
+                write_months(performance_trend(merged, grain="daily"), paths["metrics"], batch_id, date="period_start")
+            write_months(merged.select(*MARKET_DAILY.fieldNames()), paths["clean"], batch_id)
         batch.unpersist()
 
     stream = file_stream(spark, source, RAW_MARKET_DAILY, max_files_per_trigger, file_glob)
@@ -75,8 +75,7 @@ def run_feed_ingest(
 
 def stored_market_daily(spark: SparkSession, root: str) -> DataFrame:
     """The stored clean table: latest valid row per key over every consumed batch."""
-    log = read_batches(spark, _paths(root)["clean_log"], MARKET_DAILY).drop(BATCH_ID)
-    return latest_per_key(log)
+    return read_feed_table(spark, _paths(root)["clean"])
 
 
 def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -84,15 +83,8 @@ def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Daily ratios over all segments, each date as last recomputed."""
-    schema = _metrics_schema(spark)
-    log = read_batches(spark, _paths(root)["metrics_log"], schema)
-    return newest_per_key(log, ["period_start"]).select(*schema.fieldNames()).orderBy("period_start")
-
-
-def _metrics_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], MARKET_DAILY)
-    return performance_trend(empty, grain="daily").schema
+    """Daily ratios over all segments as of the last batch."""
+    return read_months(spark, _paths(root)["metrics"], DAILY_METRICS).orderBy("period_start")
 
 
 def stream_market_daily(spark: SparkSession, base_dir: str) -> DataFrame:

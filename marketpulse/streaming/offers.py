@@ -1,9 +1,8 @@
 """Offer percentage per listing cohort, kept current as offers stream in.
 
-The homes table is static. Before the first micro-batch every cohort is written with 0%
-(the state with no offers). Each micro-batch adds its offered home ids to a log and
-recomputes the percentage of exactly the cohorts whose homes it names, from the whole log,
-so a repeated offer changes nothing and a restart replays at most the unfinished batch.
+The homes table is static. Spark's state store remembers which listed homes had an offer, so
+each micro-batch passes on only the homes that get their first one. Their listed rows are
+added up per cohort and batch; the batch never looks back at earlier offers.
 """
 
 from __future__ import annotations
@@ -12,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.operators.cohorts import COHORT, cohort_order, listed_home_cohorts, monthly_offer_percentage
+from marketpulse.operators.cohorts import COHORT, cohort_order, listed_groups, percentage
 from marketpulse.schemas import LISTING_OFFERS
 from marketpulse.session import run_dir
 from marketpulse.sources.tables import read_table
-from marketpulse.streaming.batch_log import newest_per_key, read_batches, write_batch
+from marketpulse.streaming.batch_log import read_batches, write_batch
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
-OFFERED_SCHEMA = T.StructType([T.StructField("home_id", T.LongType())])
-PERCENTAGE_SCHEMA = T.StructType(
+COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("listing_month", T.StringType()),
         T.StructField("market_name", T.StringType()),
-        T.StructField("offer_percentage", T.DoubleType()),
+        T.StructField("offered_rows", T.LongType()),
+        T.StructField("listed_rows", T.LongType()),
     ]
 )
 NO_OFFERS_BATCH = -1
@@ -38,27 +37,26 @@ def run_offer_percentage(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    offered_log, pct_log = f"{root}/offered_log", f"{root}/percentage_log"
-    no_offers = spark.createDataFrame([], OFFERED_SCHEMA)
-    write_batch(monthly_offer_percentage(homes, no_offers), pct_log, NO_OFFERS_BATCH)
+    """Consume all offers landing in ``source``; every cohort starts without an offer."""
+    counts_log = f"{root}/counts_log"
+    groups = listed_groups(homes)
+    listed = groups.groupBy(*COHORT).agg(F.lit(0).cast("long").alias("offered_rows"), F.sum("listed_rows").alias("listed_rows"))
+    write_batch(listed, counts_log, NO_OFFERS_BATCH)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        ids = batch.where(F.col("home_id").isNotNull()).select("home_id").distinct()
-        write_batch(ids, offered_log, batch_id)
-        touched = (
-            listed_home_cohorts(homes).join(ids, "home_id", "left_semi").select(*COHORT).distinct()
+        offered = groups.join(batch, "home_id").groupBy(*COHORT).agg(
+            F.sum("listed_rows").alias("offered_rows"), F.lit(0).cast("long").alias("listed_rows")
         )
-        offered = read_batches(session, offered_log, OFFERED_SCHEMA, up_to=batch_id)
-        write_batch(monthly_offer_percentage(homes, offered, cohorts=touched), pct_log, batch_id)
+        write_batch(offered.coalesce(1), counts_log, batch_id)
 
     stream = file_stream(spark, source, LISTING_OFFERS, max_files_per_trigger, file_glob)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    first_offers = stream.where("home_id is not null").select("home_id").dropDuplicates()
+    run_until_caught_up(first_offers.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def offer_percentage_current(spark: SparkSession, root: str) -> DataFrame:
-    log = read_batches(spark, f"{root}/percentage_log", PERCENTAGE_SCHEMA)
-    return newest_per_key(log, list(COHORT)).select(*PERCENTAGE_SCHEMA.fieldNames()).orderBy(*cohort_order())
+    counts = read_batches(spark, f"{root}/counts_log", COUNTS_SCHEMA)
+    return counts.groupBy(*COHORT).agg(percentage(F.sum("offered_rows"), F.sum("listed_rows"))).orderBy(*cohort_order())
 
 
 def stream_offer_percentage(spark: SparkSession, base_dir: str) -> DataFrame:

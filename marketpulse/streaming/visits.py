@@ -2,10 +2,11 @@
 
 - Deduplication: each micro-batch adds the visits that the clean table lacks. The table is
   partitioned by visit month, which copies share, so only the months of the batch are read.
-- Daily visit counts and first-week visitors: each micro-batch appends its events to a
-  visit log and recomputes exactly the groups it touched (visit day and channel, or
-  visited home) from the whole log, so late events update the day or home they belong
-  to, and distinct counts stay exact without keeping id sets in state.
+- Daily visit counts: each micro-batch appends its events to a visit log and recomputes
+  exactly the days and channels it touched from the log of their months, so late events
+  update the day they belong to.
+- First-week visitors: the state store tells new visitors of a home from known ones, and each
+  micro-batch adds only the new ones to the counts of their cohort.
 """
 
 from __future__ import annotations
@@ -14,25 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.operators.cohorts import COHORT, cohort_order, first_week_visitors_per_home
+from marketpulse.operators.cohorts import COHORT, cohort_order, first_week_visits
 from marketpulse.schemas import HOME_VISITS
 from marketpulse.session import run_dir
 from marketpulse.sources.tables import read_table
-from marketpulse.streaming.batch_log import (
-    HOME_BUCKET,
-    newest_per_key,
-    read_batches,
-    touched_values,
-    with_home_bucket,
-    write_batch,
-)
+from marketpulse.streaming.batch_log import newest_per_key, read_batches, touched_values, write_batch
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 VISIT_COLUMNS = [f.name for f in HOME_VISITS.fields]
 VISIT_LOG_SCHEMA = T.StructType(
     [*HOME_VISITS.fields, T.StructField("visit_date", T.DateType()), T.StructField("visit_month", T.DateType())]
 )
-HOME_LOG_SCHEMA = T.StructType([*HOME_VISITS.fields, T.StructField(HOME_BUCKET, T.IntegerType())])
 DAILY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("visit_date", T.DateType()),
@@ -41,12 +34,12 @@ DAILY_COUNTS_SCHEMA = T.StructType(
         T.StructField("visitors", T.LongType()),
     ]
 )
-PER_HOME_SCHEMA = T.StructType(
+FIRST_WEEK_SCHEMA = T.StructType(
     [
-        T.StructField("home_id", T.LongType()),
         T.StructField("listing_month", T.StringType()),
         T.StructField("market_name", T.StringType()),
-        T.StructField("unique_visitors_7_days", T.LongType()),
+        T.StructField("visited_homes", T.LongType()),
+        T.StructField("visitors", T.LongType()),
     ]
 )
 
@@ -131,34 +124,34 @@ def run_first_week_visitors(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Keep each listed home's first-week distinct visitors current as visits arrive.
+    """Keep the number of first-week visitors per cohort current as visits arrive.
 
-    ``homes`` is a static table; a micro-batch recomputes the homes it has visits for.
-    Events may arrive weeks late and none is dropped.
+    ``homes`` is a static table. Spark's state store remembers the visitors of each home's
+    first week, and the home itself, so a micro-batch passes on only what is new and never
+    reads earlier visits. Events may arrive weeks late and none is dropped, so the state keeps
+    every such pair; it grows with first-week visitors, not with visits.
     """
-    visit_log, per_home_log = f"{root}/visit_log", f"{root}/per_home_log"
+    counts_log = f"{root}/counts_log"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = with_home_bucket(batch.where(F.col("home_id").isNotNull()).select(*VISIT_COLUMNS).distinct())
-        write_batch(rows, visit_log, batch_id, partition_by=HOME_BUCKET)
-        touched = rows.select("home_id").distinct()
-        log = read_batches(session, visit_log, HOME_LOG_SCHEMA, up_to=batch_id)
-        log = log.where(F.col(HOME_BUCKET).isin(touched_values(rows, HOME_BUCKET))).join(touched, "home_id", "left_semi")
-        write_batch(first_week_visitors_per_home(homes, log), per_home_log, batch_id)
+        counts = batch.groupBy(*COHORT).agg(
+            F.count_if("is_home").alias("visited_homes"), F.count("customer_id").alias("visitors")
+        )
+        write_batch(counts.coalesce(1), counts_log, batch_id)
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    seen = F.array(
+        F.struct(F.lit(True).alias("is_home"), F.lit(None).cast("long").alias("customer_id")),
+        F.struct(F.lit(False).alias("is_home"), "customer_id"),
+    )
+    new = first_week_visits(homes, stream).select("home_id", *COHORT, F.inline(seen)).dropDuplicates()
+    run_until_caught_up(new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def first_week_unique_visitors_current(spark: SparkSession, root: str) -> DataFrame:
-    log = read_batches(spark, f"{root}/per_home_log", PER_HOME_SCHEMA)
-    per_home = newest_per_key(log, ["home_id", *COHORT])
-    return (
-        per_home.groupBy(*COHORT)
-        .agg(F.avg("unique_visitors_7_days").alias("avg_unique_visitors_first_7_days"))
-        .orderBy(*cohort_order())
-    )
+    counts = read_batches(spark, f"{root}/counts_log", FIRST_WEEK_SCHEMA)
+    mean = F.sum("visitors") / F.sum("visited_homes")
+    return counts.groupBy(*COHORT).agg(mean.alias("avg_unique_visitors_first_7_days")).orderBy(*cohort_order())
 
 
 def stream_dedupe_visits(spark: SparkSession, base_dir: str) -> DataFrame:
