@@ -200,6 +200,37 @@ def returning_first_week_visitors(homes: DataFrame, visits: DataFrame) -> DataFr
     )
 
 
+def visitor_sketches(homes: DataFrame, visits: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Sketches of each cohort's visitors: ``listing_month, market_name, first_week, later``.
+
+    ``first_week`` holds the customers who came in a home's first week, ``later`` those who
+    came to a home past its first week. The sketches are small, can be stored, and answer how
+    many customers any sets of cohorts share.
+    """
+    windows = first_week_windows(homes).select("home_id", "window_start", "window_end", *COHORT)
+    known = visits.where("home_id is not null and customer_id is not null").select("home_id", "customer_id", "visited_at")
+    since_listed = known.join(windows, "home_id").where(F.col("visited_at") >= F.col("window_start"))
+    in_window = F.col("visited_at") <= F.col("window_end")
+    return since_listed.groupBy(*COHORT).agg(
+        F.theta_sketch_agg(F.when(in_window, F.col("customer_id")), lg_entries).alias("first_week"),
+        F.theta_sketch_agg(F.when(~in_window, F.col("customer_id")), lg_entries).alias("later"),
+    )
+
+
+def approx_visitor_retention(sketches: DataFrame) -> DataFrame:
+    """How many first-week visitors of each cohort also come past a home's first week.
+
+    Unlike :func:`returning_first_week_visitors` the order of a customer's visits to different
+    homes does not matter. Counts are exact up to some ten thousand customers a cohort and off
+    by about 1 % beyond.
+    """
+    visitors = F.theta_sketch_estimate("first_week")
+    both = F.theta_sketch_estimate(F.theta_intersection("first_week", "later"))
+    return sketches.where(visitors > 0).select(
+        *COHORT, visitors.alias("first_week_visitors"), both.alias("retained_visitors"), (both / visitors).alias("retained_share")
+    )
+
+
 def approx_first_week_unique_visitors(
     homes: DataFrame, visits: DataFrame, lg_config_k: int = 14
 ) -> DataFrame:

@@ -175,18 +175,6 @@ def selected_segment_grid(clean: DataFrame, zip_codes: Sequence[str]) -> DataFra
     return bands.select("price_band", F.explode(F.array(*[F.lit(z) for z in zip_codes])).alias("zip_code"))
 
 
-def common_segment_dates(clean: DataFrame, dimension: str = "zip_code") -> DataFrame:
-    """Dates on which every distinct value of ``dimension`` has at least one row."""
-    keyed = stored(clean.where(F.col(dimension).isNotNull()).select("date", dimension).distinct(), "segment_dates")
-    segments = keyed.select(F.count_distinct(dimension)).scalar()
-    return (
-        keyed.groupBy("date")
-        .agg(F.count(F.lit(1)).alias("_segments"))
-        .where(F.col("_segments") == segments)
-        .select("date")
-    )
-
-
 def missing_segment_days(clean: DataFrame) -> DataFrame:
     """``(date, price_band, zip_code)`` of the full day x band x zip grid without a row.
 
@@ -238,3 +226,35 @@ def unusual_daily_counts(
         .where(F.abs("deviation") > limit)
         .drop("values_before")
     )
+
+
+SKETCH_SIZE = 800  # ranks are off by less than 0.5 % of the values
+
+
+def count_sketches(clean: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Mergeable quantile sketches: ``period_start, price_band, zip_code, measure, sketch``.
+
+    One a month, band, zip code and count with a value. Stored, they answer for any choice of
+    months and segments without the rows.
+    """
+    values = clean.withColumn("period_start", F.trunc("date", "month")).unpivot(
+        ["period_start", "price_band", "zip_code"], list(measures), "measure", "value"
+    )
+    return (
+        values.where("value is not null")
+        .groupBy("period_start", "price_band", "zip_code", "measure")
+        .agg(F.kll_sketch_agg_bigint("value", SKETCH_SIZE).alias("sketch"))
+    )
+
+
+def quartiles_of_sketches(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, measure, n, p25, p50, p75)`` of all values in the chosen ``sketches``.
+
+    ``n`` is exact; each quartile is a value whose rank is off by less than 0.5 % of ``n``.
+    """
+    merged = sketches.groupBy(*by, "measure").agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    quartiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("double").alias(name)
+        for q, name in zip(QUARTILES, ("p25", "p50", "p75"))
+    ]
+    return merged.select(*by, "measure", F.kll_sketch_get_n_bigint("sketch").alias("n"), *quartiles)

@@ -21,28 +21,15 @@ from marketpulse.functions.periods import period_columns
 from marketpulse.functions.ratios import nan_to_null
 from marketpulse.operators.metrics import daily_totals, with_performance_metrics
 from marketpulse.operators.selection import Selection, apply_selection
+from marketpulse.operators.shared_dates import common_segment_dates
 from marketpulse.schemas import MEASURES, METRICS
-from marketpulse.sources.sinks import stored
 
 
 def align_segment_dates(daily: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep only dates on which every segment of ``daily`` has a row.
-
-    ``daily`` holds one row per date and segment. The number of segments per date comes
-    from a grouped count (partial aggregation, one row per date) and the number of
-    segments overall from a scalar subquery, so no date's rows are gathered in one task.
-    """
+    """Keep only dates on which every segment of ``daily`` has a row."""
     if not by:
         return daily
-    daily = stored(daily, "segment_days")
-    segments = daily.select(F.count_distinct(*[F.col(b) for b in by])).scalar()
-    complete = (
-        daily.groupBy("date")
-        .agg(F.count(F.lit(1)).alias("_segments"))
-        .where(F.col("_segments") == segments)
-        .select("date")
-    )
-    return daily.join(complete, "date", "left_semi")
+    return daily.join(common_segment_dates(daily, *by), "date", "left_semi")
 
 
 def daily_performance(

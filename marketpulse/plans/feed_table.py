@@ -55,7 +55,7 @@ def upsert_feed_batch(spark: SparkSession, table: str, batch_raw: DataFrame, qua
     write_table(ingest.rejected_rows(batch_raw), quarantine_path)
     with temporary_results(spark):
         merged = merged_months(spark, table, batch_raw)
-        write_months(merged.select(*MARKET_DAILY.fieldNames()), table, time.time_ns())
+        write_months(merged.select(*MARKET_DAILY.fieldNames()), table, time.time_ns(), cluster_by=["zip_code"])
     return read_feed_table(spark, table)
 
 
@@ -89,6 +89,6 @@ def refresh_zip_trend(
     months = touched_months(changes, "period_start")
     kept = read_months(spark, published, ZIP_TREND, months=months).join(changes, keys, "left_anti")
     version = time.time_ns()
-    write_months(kept.select(*ZIP_TREND.fieldNames()).unionByName(renewed), published, version, date="period_start")
-    write_months(merged.select(*MARKET_DAILY.fieldNames()), table, version)
+    write_months(kept.select(*ZIP_TREND.fieldNames()).unionByName(renewed), published, version, date="period_start", cluster_by=["zip_code"])
+    write_months(merged.select(*MARKET_DAILY.fieldNames()), table, version, cluster_by=["zip_code"])
     return renewed.join(changes, keys).select("period_start", "period", "zip_code", "changed_days", *METRICS)

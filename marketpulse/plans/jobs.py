@@ -23,6 +23,7 @@ from marketpulse.operators import (
     quality,
     reports,
     revisions,
+    shared_dates,
 )
 from marketpulse.operators.metrics import daily_metrics as daily_metrics_of
 from marketpulse.operators.reshape import pivot_segments
@@ -327,6 +328,13 @@ def approx_summary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.approx_summary_quantiles(clean_feed(spark, base_dir))
 
 
+def approx_quartiles_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write monthly quantile sketches of all counts; return quartiles per zip code merged from them."""
+    path = table_dir(spark, base_dir, "count_sketches")
+    write_table(profiling.count_sketches(clean_feed(spark, base_dir)), path)
+    return profiling.quartiles_of_sketches(spark.read.parquet(path).where("zip_code is not null"), by=["zip_code"])
+
+
 def missing_segment_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.missing_segment_days(clean_feed(spark, base_dir))
 
@@ -346,7 +354,7 @@ def selected_segment_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def common_segment_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.common_segment_dates(clean_feed(spark, base_dir), "zip_code")
+    return shared_dates.common_segment_dates(clean_feed(spark, base_dir), "zip_code")
 
 
 # ---------------------------------------------------------------------------------------
@@ -389,6 +397,13 @@ def returning_first_week_visitors(spark: SparkSession, base_dir: str) -> DataFra
     return cohorts.returning_first_week_visitors(_homes(spark, base_dir), _visits(spark, base_dir))
 
 
+def approx_visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write sketches of each cohort's visitors; return how many come back past the first week."""
+    path = table_dir(spark, base_dir, "visitor_sketches")
+    write_table(cohorts.visitor_sketches(_homes(spark, base_dir), _visits(spark, base_dir)), path)
+    return cohorts.approx_visitor_retention(spark.read.parquet(path))
+
+
 def approx_first_week_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.approx_first_week_unique_visitors(_homes(spark, base_dir), _visits(spark, base_dir))
 

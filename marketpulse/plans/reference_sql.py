@@ -648,6 +648,7 @@ REFERENCE_SQL: dict[str, str] = {
     "first_week_visitors_per_home": FIRST_WEEK_VISITORS_PER_HOME_SQL,
     "first_week_unique_visitors": FIRST_WEEK_UNIQUE_VISITORS_SQL,
     "cohort_scorecard": COHORT_SCORECARD_SQL,
+    "cohort_scorecard_by_home": COHORT_SCORECARD_SQL,
     "offer_rate_by_early_visits": OFFER_RATE_BY_EARLY_VISITS_SQL,
     "monthly_visits_by_channel": MONTHLY_VISITS_BY_CHANNEL_SQL,
     "cohort_days_to_first_offer": COHORT_DAYS_TO_FIRST_OFFER_SQL,

@@ -98,17 +98,12 @@ def current_version(spark: SparkSession, base_dir: str, name: str, marker: str =
     return max((f.getPath().toString().removesuffix(f"/{marker}") for f in files or []), default=None)
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` (streaming checkpoints and sinks)."""
-    return f"{shared_dir(spark)}/marketpulse/runs/{name}-{uuid.uuid4().hex[:12]}"
-
+_results: ContextVar[list[str] | None] = ContextVar("results", default=None)
 
-_results: ContextVar[list[str] | None] = ContextVar("intermediate_results", default=None)
 
-
-def result_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for an intermediate result."""
-    path = run_dir(spark, name)
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name``: an intermediate result, or a stream's checkpoint and sinks."""
+    path = f"{shared_dir(spark)}/marketpulse/runs/{name}-{uuid.uuid4().hex[:12]}"
     made = _results.get()
     if made is not None:
         made.append(path)
@@ -120,7 +115,7 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Delete, at the end of the block, the intermediate results that jobs wrote in it.
 
     Write or collect what the block computes before it ends: frames from inside it can't be
-    read afterwards.
+    read afterwards. Published tables (:func:`table_dir`) stay.
     """
     token = _results.set([])
     try:

@@ -8,6 +8,7 @@ an update that fails or is repeated does no harm, and readers never see half of
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ def touched_months(df: DataFrame, date: str = "date") -> list[dt.date]:
     return [r[0] for r in df.select(F.trunc(date, "month").alias(MONTH)).where(F.col(MONTH).isNotNull()).distinct().collect()]
 
 
-def write_months(df: DataFrame, root: str, version: int, date: str = "date") -> None:
+def write_months(df: DataFrame, root: str, version: int, date: str = "date", cluster_by: Sequence[str] = ()) -> None:
     """Make the rows of ``df`` the whole content of the months they fall in, as of ``version``.
 
-    Versions count up; writing one again replaces it.
+    Versions count up; writing one again replaces it. Rows are dealt to files and sorted by
+    month and ``cluster_by``, so that a reader who filters on these columns skips most of the
+    data by its statistics.
     """
-    by_month = df.withColumn(MONTH, F.trunc(date, "month")).repartition(MONTH)
+    order = [MONTH, *cluster_by]
+    by_month = df.withColumn(MONTH, F.trunc(date, "month")).repartitionByRange(*order).sortWithinPartitions(*order)
     by_month.write.mode("overwrite").partitionBy(MONTH).parquet(f"{root}/{VERSION}={version:020d}")
 
 

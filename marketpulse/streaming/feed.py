@@ -66,7 +66,7 @@ def run_feed_ingest(
             merged = merged_months(session, paths["clean"], batch, before=batch_id)
             if with_metrics:
                 write_months(performance_trend(merged, grain="daily"), paths["metrics"], batch_id, date="period_start")
-            write_months(merged.select(*MARKET_DAILY.fieldNames()), paths["clean"], batch_id)
+            write_months(merged.select(*MARKET_DAILY.fieldNames()), paths["clean"], batch_id, cluster_by=["zip_code"])
         batch.unpersist()
 
     stream = file_stream(spark, source, RAW_MARKET_DAILY, max_files_per_trigger, file_glob)

@@ -68,10 +68,10 @@ def test_refreshed_ratios_equal_a_full_refresh(spark, batches, tmp_path, monkeyp
     assert diff_rows(feed_table.published_zip_trend(spark, published).collect(), full(0)) == []
 
     # A run that fails after publishing the ratios and before writing the table is made good by the next.
-    def failing(df, root, version, date="date"):
+    def failing(df, root, version, **options):
         if root == table:
             raise RuntimeError("stopped")
-        monthly.write_months(df, root, version, date)
+        monthly.write_months(df, root, version, **options)
 
     monkeypatch.setattr(feed_table, "write_months", failing)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -101,3 +101,29 @@ def test_history_gives_the_table_as_known_at_any_moment(spark, odd_dir):
         received = raw.where(F.col("received_at") <= F.lit(moment).cast("timestamp_ntz"))
         expected = clean_market_daily(received).select(*FEED_KEY, *MEASURES)
         assert diff_rows(known_at(history, moment).collect(), expected.collect()) == []
+
+
+def scanned_rows(df):
+    """Rows that the file scans of ``df`` returned when it ran."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.collectLeaves() if "AdaptiveSparkPlan" not in plan.nodeName() else plan.executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().get("numOutputRows").get().value() for i in range(leaves.size()))
+
+
+def test_choosing_a_zip_code_skips_most_of_the_table(spark, tmp_path):
+    # Made-up feed: 200 zip codes on each day of one month.
+    zips = spark.range(200).select(F.lpad(F.col("id").cast("string"), 5, "0").alias("zip_code"))
+    days = F.explode(F.expr("sequence(date'2024-01-01', date'2024-01-31')")).alias("date")
+    rows = zips.select("zip_code", days).withColumn("n", F.lit(1)).repartition(4)
+    small_files = "spark.sql.adaptive.coalescePartitions.enabled"  # else so few rows would share one file
+    spark.conf.set(small_files, "false")
+    try:
+        monthly.write_months(rows, str(tmp_path), 1, cluster_by=["zip_code"])
+    finally:
+        spark.conf.set(small_files, "true")
+    table = monthly.read_months(spark, str(tmp_path), rows.schema)
+    assert scanned_rows(table) == 200 * 31
+    chosen = table.where(F.col("zip_code").isin("00003", "00101", "00102"))
+    assert chosen.count() == 3 * 31
+    assert scanned_rows(chosen) <= 200 * 31 / 2

@@ -6,7 +6,7 @@ from tests.plans import plan_text
 
 def test_explore_rows_pushes_filters_into_the_scan(spark, small_dir):
     plan = plan_text(jobs.explore_rows(spark, small_dir))
-    assert "PushedFilters" in plan
+    assert "PushedFilters: [In(zip_code, [10000,17919,25838])" in plan
     assert "EvalPython" not in plan
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketpulse.plans import jobs
+from marketpulse.plans import home_tables, jobs
 from marketpulse.plans.reference_sql import REFERENCE_SQL
 from marketpulse.streaming import feed, offers, visits
 from tests.compare import diff_rows, duckdb_rows
@@ -13,6 +13,7 @@ from tests.conftest import DATA_DIR
 JOBS = {name: getattr(jobs, name) for name in REFERENCE_SQL if hasattr(jobs, name)}
 JOBS.update(
     {
+        "cohort_scorecard_by_home": home_tables.cohort_scorecard_by_home,
         "stream_market_daily": feed.stream_market_daily,
         "stream_market_daily_metrics": feed.stream_market_daily_metrics,
         "stream_dedupe_visits": visits.stream_dedupe_visits,

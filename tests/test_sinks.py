@@ -4,10 +4,12 @@ import datetime as dt
 import gzip
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketpulse.plans.jobs import ingest_feed_csv
 from marketpulse.schemas import MARKET_DAILY
-from marketpulse.sources.sinks import read_csv_folder, write_csv_folder
+from marketpulse.session import temporary_results
+from marketpulse.sources.sinks import read_csv_folder, stored, write_csv_folder
 from marketpulse.sources.tables import read_feed_csv
 
 
@@ -79,3 +81,19 @@ def test_a_feed_file_without_a_needed_column_fails(spark, tmp_path, header):
 def test_a_folder_of_empty_feed_files_has_no_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     assert read_feed_csv(spark, str(tmp_path)).count() == 0
+
+
+def test_intermediate_results_go_at_the_end_of_their_block(spark, tmp_path):
+    with temporary_results(spark):
+        stored(spark.range(3), "kept_for_the_block").write.parquet(str(tmp_path / "result"))
+        outer = stored(spark.range(2), "outer")
+        with temporary_results(spark):
+            gone = [stored(spark.range(1), "inner").inputFiles()[0]]
+        assert outer.count() == 2
+        gone += outer.inputFiles()
+    after = stored(spark.range(4), "after")
+    assert after.count() == 4
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+    for path in gone:
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(path)
