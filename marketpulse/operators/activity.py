@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.periods import period_columns
 from marketpulse.operators.cohorts import COHORT, cohort_order, listed_home_cohorts
+from marketpulse.operators.profiling import exact_quantiles
+from marketpulse.sources.sinks import stored
 
 
 def monthly_visits_by_channel(visits: DataFrame) -> DataFrame:
@@ -70,16 +72,15 @@ def accepted_offer_to_list_price(homes: DataFrame, offers: DataFrame) -> DataFra
     accepted = offers.where((F.col("offer_status") == "accepted") & F.col("offer_price").isNotNull())
     accepted = accepted.select("offer_id", "home_id", F.date_format("offer_at", "yyyy-MM").alias("offer_month"), "offer_price").distinct()
     listed = homes.where(F.col("list_date").isNotNull() & (F.col("list_price") > 0)).select("home_id", "market_name", "list_price").distinct()
-    ratio = F.col("offer_price") / F.col("list_price")
-    return (
-        accepted.join(listed, "home_id")
-        .groupBy("offer_month", "market_name")
-        .agg(
-            F.count_distinct("offer_id").alias("accepted_offers"),
-            F.avg(ratio).alias("mean_price_ratio"),
-            F.median(ratio).alias("median_price_ratio"),
-        )
+    group = F.struct("offer_month", "market_name").alias("group")
+    pairs = stored(
+        accepted.join(listed, "home_id").select("offer_id", "offer_month", "market_name", (F.col("offer_price") / F.col("list_price")).alias("ratio")),
+        "price_ratios",
     )
+    means = pairs.groupBy(group).agg(F.count_distinct("offer_id").alias("accepted_offers"), F.avg("ratio").alias("mean_price_ratio"))
+    medians = exact_quantiles(pairs, ["ratio"], [0.5], by=["offer_month", "market_name"])
+    medians = medians.select(group, F.get("quantiles", F.lit(0)).alias("median_price_ratio"))
+    return means.join(medians, "group").select("group.*", "accepted_offers", "mean_price_ratio", "median_price_ratio")
 
 
 def visit_feed_reconciliation(clean: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:

@@ -46,28 +46,30 @@ def measure_bounds(clean: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     return clean.agg(*aggs).select(F.inline(rows))
 
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = QUARTILES) -> DataFrame:
-    """``(column_name, quantiles)`` of double columns, interpolated between neighbouring values.
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = QUARTILES, by: Sequence[str] = ()
+) -> DataFrame:
+    """``(*by, column_name, quantiles)`` of double columns, interpolated between neighbouring values.
 
     Distinct values are counted, sorted into ranges and numbered range by range, so no
-    task holds more than one range however many distinct values there are.
+    task holds more than one range however many distinct values there are. Nulls in ``by``
+    form groups of their own.
     """
-    values = rows.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
-    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = rows.unpivot(list(by), list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    group = F.struct(*by, "column_name").alias("group")
+    counts = values.groupBy(group, "value").agg(F.count(F.lit(1)).alias("n"))
     # Written once, as the ranges are drawn from a sample.
-    counts = stored(
-        counts.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()), "value_counts"
-    )
-    by_column = Window.partitionBy("column_name")
-    parts = counts.groupBy("column_name", "part").agg(F.sum("n").alias("in_part"))
+    counts = stored(counts.repartitionByRange("group", "value").withColumn("part", F.spark_partition_id()), "value_counts")
+    in_group = Window.partitionBy("group")
+    parts = counts.groupBy("group", "part").agg(F.sum("n").alias("in_part"))
     parts = parts.select(
-        "column_name",
+        "group",
         "part",
-        (F.sum("in_part").over(by_column.orderBy("part")) - F.col("in_part")).alias("before"),
-        F.sum("in_part").over(by_column).alias("total"),
+        (F.sum("in_part").over(in_group.orderBy("part")) - F.col("in_part")).alias("before"),
+        F.sum("in_part").over(in_group).alias("total"),
     )
-    last = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value"))
-    ranked = counts.join(parts, ["column_name", "part"]).withColumn("last", last)
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("group", "part").orderBy("value"))
+    ranked = counts.join(parts, ["group", "part"]).withColumn("last", last)
 
     def value_at(rank):
         return F.max(F.when((rank >= F.col("last") - F.col("n")) & (rank < F.col("last")), F.col("value")))
@@ -77,7 +79,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], quantiles: Sequence
         place = F.lit(q) * (F.col("total") - 1)
         share = F.max(place - F.floor(place))
         picked.append(value_at(F.floor(place)) * (1 - share) + value_at(F.ceil(place)) * share)
-    return ranked.groupBy("column_name").agg(F.array(*picked).alias("quantiles"))
+    return ranked.groupBy("group").agg(F.array(*picked).alias("quantiles")).select("group.*", "quantiles")
 
 
 def summary_statistics(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -591,6 +591,18 @@ FROM (
 ) f GROUP BY ALL"""
 
 
+ACCEPTED_OFFER_TO_LIST_PRICE_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT o.offer_id, strftime(o.offer_at, '%Y-%m') AS offer_month, h.market_name, h.list_price,
+           o.offer_price / h.list_price AS ratio
+    FROM listing_offers o JOIN homes h ON h.home_id = o.home_id
+    WHERE o.offer_status = 'accepted' AND o.offer_price IS NOT NULL AND h.list_date IS NOT NULL AND h.list_price > 0
+)
+SELECT offer_month, market_name, count(DISTINCT offer_id) AS accepted_offers, avg(ratio) AS mean_price_ratio,
+       quantile_cont(ratio, 0.5) AS median_price_ratio
+FROM pairs GROUP BY offer_month, market_name"""
+
+
 def changed_months_sql(cut: str) -> str:
     """Months and zip codes whose clean counts rows received from ``cut`` on have changed."""
     old = CLEAN_CTE.replace("checked", "old_checked").replace("valid AS", "old_valid AS").replace("FROM valid", "FROM old_valid")
@@ -666,6 +678,7 @@ REFERENCE_SQL: dict[str, str] = {
     "months_outperforming_market": MONTHS_OUTPERFORMING_MARKET_SQL,
     "zip_outperformance_summary": ZIP_OUTPERFORMANCE_SUMMARY_SQL,
     "top_zips_by_contract_share": TOP_ZIPS_BY_CONTRACT_SHARE_SQL,
+    "accepted_offer_to_list_price": ACCEPTED_OFFER_TO_LIST_PRICE_SQL,
     "market_daily_history": MARKET_DAILY_HISTORY_SQL,
     "unusual_daily_counts": UNUSUAL_DAILY_COUNTS_SQL,
     "mix_adjusted_conversion": MIX_ADJUSTED_CONVERSION_SQL,
