@@ -62,11 +62,8 @@ def reject_reason() -> Column:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that fail validation, unchanged, with the ``reason``; repeats stay repeated."""
-    return (
-        _staged(raw)
-        .select(*RAW_COLUMNS, _reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    reason = _reason()
+    return _staged(raw).select(*RAW_COLUMNS, _only_where(reason.isNotNull(), reason.alias("reason")))
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
@@ -74,13 +71,16 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     ok = F.col("_date").isNotNull()
     for m in MEASURES:
         ok = ok & F.col(f"_ok_{m}")
-    return _staged(raw).where(ok).select(
-        F.col("_date").alias("date"),
-        "price_band",
-        "zip_code",
-        *[F.col(f"_value_{m}").alias(m) for m in MEASURES],
-        "received_at",
-    )
+    parsed = [F.col("_date").alias("date"), *[F.col(f"_value_{m}").alias(m) for m in MEASURES]]
+    return _staged(raw).select("price_band", "zip_code", "received_at", _only_where(ok, *parsed)).select(*CLEAN_COLUMNS)
+
+
+def _only_where(condition: Column, *columns: Column) -> Column:
+    """``columns`` of the rows that meet ``condition``; the others go.
+
+    The optimizer would move a filter below the parsing and so parse every field twice.
+    """
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))
 
 
 def latest_per_key(rows: DataFrame, order_by: str = "received_at", keys: Sequence[str] = FEED_KEY) -> DataFrame:

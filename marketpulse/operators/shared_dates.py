@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.sources.sinks import stored
+
 BITS = 32768  # days in one bitmap, some 90 years
 FIRST_DAY = -719_162  # 0001-01-01 in days since 1970-01-01
 
@@ -13,26 +15,22 @@ def common_segment_dates(rows: DataFrame, *by: str) -> DataFrame:
     """Dates on which every segment of ``rows`` has at least one row.
 
     A segment is a combination of the ``by`` columns without a null. Tasks reduce their rows
-    to one bit a day and segment before anything is shuffled, and the segments' bitmaps are
-    combined by a bitwise and; neither the rows nor their dates are stored or joined.
+    to one bit a day and segment before anything is shuffled. The bitmaps are written once,
+    a row a segment, and combined by a bitwise and.
     """
     day = F.unix_date("date") - FIRST_DAY + 1
-    bitmaps = rows.where("date is not null").dropna(subset=list(by)).groupBy(*by, F.bitmap_bucket_number(day).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days")
-    )
-    # Bucket 0 holds no day; it counts every segment once.
-    all_segments = F.array(F.struct(F.lit(0).cast("long").alias("bucket"), F.lit(None).cast("binary").alias("days")))
-    parts = bitmaps.groupBy(*by).agg(F.collect_list(F.struct("bucket", "days")).alias("parts"))
-    buckets = (
-        parts.select(F.inline(F.concat("parts", all_segments)))
-        .groupBy("bucket")
-        .agg(F.bitmap_and_agg("days").alias("days"), F.count("*").alias("segments"))
-        .withColumn("all", F.max(F.when(F.col("bucket") == 0, F.col("segments"))).over(Window.partitionBy()))
-    )
-    bits = buckets.where("bucket > 0 and segments = all").select(
-        "bucket", "days", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))).alias("bit")
+    known = rows.where("date is not null").dropna(subset=list(by))
+    bitmaps = stored(
+        known.groupBy(*by, F.bitmap_bucket_number(day).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days")
+        ),
+        "segment_days",
     )
-    byte = F.conv(F.hex(F.expr("substring(days, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
-    return bits.where(byte.bitwiseAND(F.expr("shiftleft(1, bit % 8)")) != 0).select(
+    segments = bitmaps.select(F.count_distinct(*[F.col(b) for b in by])).scalar()
+    shared = bitmaps.groupBy("bucket").agg(F.bitmap_and_agg("days").alias("days"), F.count("*").alias("segments"))
+    byte = lambda bit: F.conv(F.hex(F.substring("days", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = lambda bit: F.getbit(byte(bit), bit % 8) == 1
+    bits = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), is_set)
+    return shared.where(F.col("segments") == segments).select("bucket", F.explode(bits).alias("bit")).select(
         F.date_from_unix_date(((F.col("bucket") - 1) * BITS + F.col("bit") + FIRST_DAY).cast("int")).alias("date")
     )

@@ -23,12 +23,17 @@ from marketpulse.operators.metrics import daily_totals, with_performance_metrics
 from marketpulse.operators.selection import Selection, apply_selection
 from marketpulse.operators.shared_dates import common_segment_dates
 from marketpulse.schemas import MEASURES, METRICS
+from marketpulse.sources.sinks import stored
 
 
 def align_segment_dates(daily: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep only dates on which every segment of ``daily`` has a row."""
+    """Keep only dates on which every segment of ``daily`` has a row.
+
+    ``daily`` is written once, so that its rows are not computed again for the dates.
+    """
     if not by:
         return daily
+    daily = stored(daily, "daily_segments")
     return daily.join(common_segment_dates(daily, *by), "date", "left_semi")
 
 
