@@ -3,15 +3,12 @@
 Each micro-batch writes its rows under ``<root>/batch_id=<id>`` with overwrite: when a
 batch is replayed after a failure (its id is not yet committed in the checkpoint), it
 replaces its own earlier partial output, so nothing is applied twice. Readers see all
-batches as one table with a ``batch_id`` column and keep, per key, the newest version.
+batches as one table with a ``batch_id`` column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_ID = "batch_id"
@@ -24,35 +21,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write (or rewrite) the output of micro-batch ``batch_id`` under ``root``.
-
-    With ``partition_by``, readers that filter on that column open only its folders.
-    """
-    writer = df.repartition(partition_by).write.partitionBy(partition_by) if partition_by else df.write
-    writer.mode("overwrite").parquet(f"{root}/{BATCH_ID}={batch_id}")
-
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write (or rewrite) the output of micro-batch ``batch_id`` under ``root``."""
+    df.write.mode("overwrite").parquet(f"{root}/{BATCH_ID}={batch_id}")
 
-def touched_values(df: DataFrame, column: str) -> list:
-    """Distinct non-null values of a partition column in a micro-batch."""
-    return [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
 
-
-def read_batches(
-    spark: SparkSession, root: str, schema: T.StructType, up_to: int | None = None
-) -> DataFrame:
-    """All batch outputs under ``root`` with their ``batch_id`` (optionally ``<= up_to``)."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All batch outputs under ``root`` with their ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    if up_to is not None:
-        df = df.where(F.col(BATCH_ID) <= F.lit(up_to))
-    return df.select(*full.fieldNames())
-
-
-def newest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the latest batch (keys compare nulls as equal)."""
-    others = [c for c in log.columns if c not in keys and c != BATCH_ID]
-    best = F.max(F.struct(BATCH_ID, *others)).alias("_best")
-    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])
+    return spark.read.schema(full).option("basePath", root).parquet(root).select(*full.fieldNames())

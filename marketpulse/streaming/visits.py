@@ -1,12 +1,12 @@
 """Streaming jobs over the visit events.
 
-- Deduplication: each micro-batch adds the visits that the clean table lacks. The table is
-  partitioned by visit month, which copies share, so only the months of the batch are read.
-- Daily visit counts: each micro-batch appends its events to a visit log and recomputes
-  exactly the days and channels it touched from the log of their months, so late events
-  update the day they belong to.
-- First-week visitors: the state store tells new visitors of a home from known ones, and each
-  micro-batch adds only the new ones to the counts of their cohort.
+Spark's state store remembers what earlier micro-batches brought, on disk and spread over the
+executors. A micro-batch passes on only what is new and never reads earlier visits, however
+late its events are:
+
+- Deduplication: visits not seen before are appended to the clean table.
+- Daily visit counts: new visits and new visitors of a day and channel are added to its counts.
+- First-week visitors: new visitors of a home are added to the counts of its cohort.
 """
 
 from __future__ import annotations
@@ -19,13 +19,9 @@ from marketpulse.operators.cohorts import COHORT, cohort_order, first_week_visit
 from marketpulse.schemas import HOME_VISITS
 from marketpulse.session import run_dir
 from marketpulse.sources.tables import read_table
-from marketpulse.streaming.batch_log import newest_per_key, read_batches, touched_values, write_batch
+from marketpulse.streaming.batch_log import BATCH_ID, read_batches, write_batch
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
-VISIT_COLUMNS = [f.name for f in HOME_VISITS.fields]
-VISIT_LOG_SCHEMA = T.StructType(
-    [*HOME_VISITS.fields, T.StructField("visit_date", T.DateType()), T.StructField("visit_month", T.DateType())]
-)
 DAILY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("visit_date", T.DateType()),
@@ -44,12 +40,6 @@ FIRST_WEEK_SCHEMA = T.StructType(
 )
 
 
-def with_visit_day(visits: DataFrame) -> DataFrame:
-    """Visits with their day, and the month by which logs of visits are partitioned."""
-    day = F.to_date("visited_at")
-    return visits.select(*VISIT_COLUMNS, day.alias("visit_date"), F.trunc(day, "month").alias("visit_month"))
-
-
 def run_visit_dedupe(
     spark: SparkSession,
     source: str,
@@ -59,24 +49,19 @@ def run_visit_dedupe(
 ) -> None:
     """Write each ``visit_id`` once to the clean visits table under ``root``.
 
-    Copies share their visit day, so a micro-batch is compared with the stored visits of
-    its own months only, however late or out of order it arrives.
+    Copies may arrive any time later, so the state keeps every id.
     """
-    table = f"{root}/table"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = with_visit_day(batch).dropDuplicates(["visit_id"])
-        months = touched_values(rows, "visit_month")
-        stored = read_batches(batch.sparkSession, table, VISIT_LOG_SCHEMA, up_to=batch_id - 1)
-        new = rows.join(stored.where(F.col("visit_month").isin(months)).select("visit_id"), "visit_id", "left_anti")
-        write_batch(new.select(*rows.columns), table, batch_id, partition_by="visit_month")
+        write_batch(batch, f"{root}/table", batch_id)
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    new = stream.dropDuplicates(["visit_id"])
+    run_until_caught_up(new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def clean_visits(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/table", VISIT_LOG_SCHEMA).select(*VISIT_COLUMNS)
+    return read_batches(spark, f"{root}/table", HOME_VISITS).drop(BATCH_ID)
 
 
 def run_daily_visit_counts(
@@ -86,34 +71,31 @@ def run_daily_visit_counts(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
-    """Keep visits and distinct visitors per visit day and channel current."""
-    visit_log, counts_log = f"{root}/visit_log", f"{root}/counts_log"
+    """Keep visits and distinct visitors per visit day and channel current.
+
+    The state keeps every visit and every visitor of a day and channel; a late event adds to
+    the day it belongs to.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = with_visit_day(batch).distinct()
-        write_batch(rows, visit_log, batch_id, partition_by="visit_month")
-        touched = rows.select("visit_date", "channel").distinct()
-        log = read_batches(session, visit_log, VISIT_LOG_SCHEMA, up_to=batch_id)
-        log = log.where(F.col("visit_month").isin(touched_values(rows, "visit_month")))
-        cond = (log["visit_date"] == touched["visit_date"]) & log["channel"].eqNullSafe(touched["channel"])
-        counts = (
-            log.join(touched, cond, "left_semi")
-            .groupBy("visit_date", "channel")
-            .agg(
-                F.count_distinct("visit_id").alias("visits"),
-                F.count_distinct("customer_id").alias("visitors"),
-            )
+        counts = batch.groupBy("visit_date", "channel").agg(
+            F.count("visit_id").alias("visits"), F.count("customer_id").alias("visitors")
         )
-        write_batch(counts, counts_log, batch_id)
+        write_batch(counts.coalesce(1), f"{root}/counts_log", batch_id)
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    none = F.lit(None).cast("long")
+    seen = F.array(
+        F.struct("visit_id", none.alias("customer_id")),
+        F.struct(none.alias("visit_id"), "customer_id"),
+    )
+    new = stream.select(F.to_date("visited_at").alias("visit_date"), "channel", F.inline(seen)).dropDuplicates()
+    run_until_caught_up(new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def daily_visit_counts(spark: SparkSession, root: str) -> DataFrame:
-    log = read_batches(spark, f"{root}/counts_log", DAILY_COUNTS_SCHEMA)
-    return newest_per_key(log, ["visit_date", "channel"]).select(*DAILY_COUNTS_SCHEMA.fieldNames())
+    counts = read_batches(spark, f"{root}/counts_log", DAILY_COUNTS_SCHEMA)
+    return counts.groupBy("visit_date", "channel").agg(F.sum("visits").alias("visits"), F.sum("visitors").alias("visitors"))
 
 
 def run_first_week_visitors(
