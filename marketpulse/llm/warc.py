@@ -22,12 +22,18 @@ from marketpulse.session import run_dir
 
 RECORD_END = "\r\n\r\n"
 MIN_REVISIT_BYTES = 1000
+PAGES_PER_ARCHIVE = 10_000  # about a gigabyte of pages, so that a task can hold an archive
+CAPTURES_PER_TASK = 200_000
 CAPTURE = "url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 ORDER = ["url_key", "captured_at", "page_id"]
 
 
-def write_archives(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> str:
-    """Write one gzipped WARC record per row of ``pages (page_id, url, html)``; returns the folder.
+def write_archives(
+    pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES, pages_per_archive: int = PAGES_PER_ARCHIVE
+) -> str:
+    """Write a WARC record per row of ``pages (page_id, url, html)``; returns the folder of archives.
+
+    An archive is a gzipped file of at most ``pages_per_archive`` records.
 
     The payload is ``html`` in UTF-8, empty for null. Of the rows with equal payloads of at
     least ``min_revisit_bytes`` bytes, the one with the largest ``page_id`` holds it and the
@@ -74,7 +80,8 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES)
         block,
     )
     path = run_dir(pages.sparkSession, "warc")
-    marked.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    writer = marked.select(record.alias("value")).write.option("maxRecordsPerFile", pages_per_archive)
+    writer.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
     return path
 
 
@@ -163,12 +170,14 @@ def as_captures(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
-def capture_history(captures: DataFrame) -> DataFrame:
+def capture_history(captures: DataFrame, captures_per_task: int = CAPTURES_PER_TASK) -> DataFrame:
     """All captures in global order of URL key, time and page, from runs that are sorted already.
 
-    Every task gets one range of the order and cuts what arrives into ascending runs.
+    Every task gets one range of the order, of about ``captures_per_task`` rows, and cuts what
+    arrives into ascending runs. More captures make more ranges, not larger ones.
     """
     runs = saved(captures, "capture_runs")
+    ranges = max(runs.count() // captures_per_task + 1, int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split: list[list[dict]] = []
@@ -185,4 +194,4 @@ def capture_history(captures: DataFrame) -> DataFrame:
                 rows = []
         yield as_captures(rows)
 
-    return runs.repartitionByRange(*ORDER).mapInArrow(merge, CAPTURE)
+    return runs.repartitionByRange(ranges, *ORDER).mapInArrow(merge, CAPTURE)

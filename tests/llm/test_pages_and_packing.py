@@ -45,6 +45,17 @@ def test_archives_give_back_every_page(spark, pages):
     assert capture_history(read_captures(spark, write_archives(pages.limit(0)))).count() == 0
 
 
+def test_archives_and_merge_tasks_stay_small(spark):
+    rows = [(i, f"https://host{i % 7}.example.com/{i % 50}", f"page {i}") for i in range(2000)]
+    path = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), pages_per_archive=100)
+    assert spark.read.format("binaryFile").load(path).select("path").count() >= 20
+    history = capture_history(read_captures(spark, path), captures_per_task=100)
+    per_task = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 15 and max(per_task) < 400
+    got = [sort_key(r.asDict()) for r in history.collect()]
+    assert got == sorted(got) and sorted(k[-1] for k in got) == list(range(2000))
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = np.random.default_rng(5)
     for count in (0, 1, 2, 3, 7, 16):
