@@ -94,7 +94,10 @@ def stretches(text: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def without_copies(text: np.ndarray, keys: np.ndarray, starts: np.ndarray, counts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
-    """Which stretches have no equal one in a document of the same chunk with a smaller id."""
+    """Which stretches have no copy in a document of the same chunk with a smaller id.
+
+    A stretch may be kept although it has one: it is then compared with those of other chunks.
+    """
     sums = np.zeros(len(text) + 1, np.uint64)
     for low in range(0, len(text), BLOCK_BYTES):
         block = text[low : low + BLOCK_BYTES].astype(np.uint64) + np.uint64(1)
@@ -107,7 +110,16 @@ def without_copies(text: np.ndarray, keys: np.ndarray, starts: np.ndarray, count
     content = np.where(whole, content, mixed(np.arange(len(keys), dtype=np.uint64)) ^ keys)
     order = np.lexsort((ids, content))
     new = np.ones(len(order), bool)
-    new[1:] = content[order][1:] != content[order][:-1]
+    new[1:] = (content[order][1:] != content[order][:-1]) | (counts[order][1:] != counts[order][:-1])
+    # Equal hashes only propose copies; their bytes decide.
+    twins = np.flatnonzero(~new)
+    one, other = order[twins - 1], order[twins]
+    sizes = counts[other] + length - 1
+    before = np.cumsum(sizes) - sizes
+    for part in np.split(np.arange(len(twins)), np.flatnonzero(np.diff(before // BLOCK_BYTES)) + 1):
+        if len(part):
+            same = gathered(text, starts[one[part]], sizes[part]) == gathered(text, starts[other[part]], sizes[part])
+            new[twins[part]] = ~np.logical_and.reduceat(same, before[part] - before[part[0]])
     smallest = ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     kept = np.empty(len(order), bool)
     kept[order] = ids[order] <= smallest
@@ -253,6 +265,9 @@ def single_strings(
     at, owner, content, number = at[order], owner[order], content[order], number[order]
     new = np.ones(len(at), bool)
     new[1:] = (content[1:] != content[:-1]) | (number[1:] != number[:-1])
+    for low in range(1, len(at), BLOCK_BYTES):  # strings with equal hashes are compared
+        for word in prefix_words(text, at[low - 1 : low + BLOCK_BYTES], length):
+            new[low : low + BLOCK_BYTES] |= word[1:] != word[:-1]
     first = owner == owner[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
     settled = at[~first]
     at, owner, number, new = at[first], owner[first], number[first], new[first]

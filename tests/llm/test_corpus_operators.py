@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from marketpulse.llm import repeated_text
 from marketpulse.llm.chunks import unpack
 from marketpulse.llm.decontaminate import benchmark_hits, without_contaminated
 from marketpulse.llm.language_model import language_model_scores
@@ -241,6 +242,29 @@ def test_strings_around_a_shared_passage_are_dealt_out():
         assert sum(unpack(r["counts"], np.int64).sum() for r in rows) + len(settled) == counts[own].sum()
 
 
+def test_texts_with_equal_hashes_are_not_taken_for_copies(monkeypatch):
+    rng = np.random.default_rng(6)
+    passages = [rng.integers(97, 100, 60, np.uint8) for _ in range(12)]
+    text = np.concatenate([passages[i] for i in rng.integers(0, 12, 80)])
+    starts, counts, ids = np.arange(0, len(text), 60), np.full(80, 11), rng.permutation(80)
+    keys = np.zeros(80, np.uint64)
+    whole = [text[s : s + 60].tobytes() for s in starts]
+    # Nearly all hashes collide.
+    monkeypatch.setattr(repeated_text, "mixed", lambda values: values & np.uint64(1))
+    kept = repeated_text.without_copies(text, keys, starts, counts, ids, 50)
+    for i in np.flatnonzero(~kept):
+        assert any(whole[j] == whole[i] and ids[j] < ids[i] for j in range(80))
+    assert {whole[i] for i in np.flatnonzero(kept)} == set(whole) and not kept.all()
+
+    rows, settled = single_strings(text, keys, np.ones(80, np.int64), starts, counts, ids, 50)
+    owner = dict(zip((starts[:, None] + np.arange(11)).ravel().tolist(), np.repeat(ids, 11).tolist()))
+    string = {at: text[at : at + 50].tobytes() for at in owner}
+    for at in settled.tolist():
+        assert any(string[b] == string[at] and owner[b] < owner[at] for b in owner)
+    sent = {bytes(part) for r in rows for part in unpack(r["text"], np.uint8).reshape(-1, 50)}
+    assert sent == set(string.values())
+
+
 def test_suffixes_are_in_order():
     rng = np.random.default_rng(3)
     for alphabet in (2, 3, 256):
