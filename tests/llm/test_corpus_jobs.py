@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketpulse.llm import queries
 from marketpulse.llm.language_model import language_model_scores
 from marketpulse.llm.quality_rules import MEASURES, judged_documents
@@ -210,3 +211,17 @@ def test_adaptive_limits_equal_plain_quartiles(spark):
                 rejected.add(i)
     assert {i for i in ids if not found[i]["kept"]} == rejected
     assert 0 < len(rejected) < 60
+
+
+def test_pipeline_stages_on_odd_and_no_rows(spark, base_dir):
+    odd = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "", "en", "a", 0), (4, None, "en", "a", 0), (5, sentence(77), "en", "a", 359)]
+    documents = spark.createDataFrame(odd, DOCUMENTS)
+    alone = {name: stage(spark, documents, base_dir) for name, stage in corpus_pipeline.STAGES}
+    for name in ("line dedup", "benchmark decontamination"):
+        assert sorted(r["doc_id"] for r in alone[name].collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r["doc_id"] for r in alone["near-duplicates"].collect()) == [1, 5]
+    assert [r["length"] for r in alone["packing"].where("doc_id < 5").collect()] == [1] * 4
+    assert alone["quality classifier"].count() <= 5
+    for name, stage in corpus_pipeline.STAGES:
+        none = stage(spark, documents.limit(0), base_dir)
+        assert none.count() == 0 and none.columns == alone[name].columns, name
