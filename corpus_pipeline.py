@@ -21,13 +21,16 @@ from marketpulse.llm.storage import read_corpus, saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null and empty texts are judged as empty ones."""
     model = learned_quality(spark, sf_dir, docs)
     return docs.where(quality_score(model, F.col("text")) >= QUALITY_THRESHOLD)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated passages; one that consists of such passages alone goes."""
+    """Documents without repeated passages; one that consists of such passages alone goes.
+
+    Null and empty texts repeat nothing and stay.
+    """
     # The row travels as one column, so that its other columns may have any names.
     rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
     edited = without_repeated_lines(rows, min_words=50)
@@ -38,17 +41,17 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
+    """One document of every group of near-duplicates; null and empty texts are one group."""
     return without_near_duplicates(docs, shingle=4, distance=4)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark passage."""
+    """Documents that repeat no benchmark passage, null and empty texts among them."""
     return without_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences, with their token ids."""
+    """Pieces of training sequences, with their token ids; a null or empty text is its end token."""
     return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
