@@ -19,6 +19,7 @@ from contextvars import ContextVar
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 # Keeps the state of streams on disk, so that it can outgrow an executor's memory.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,7 +38,7 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        .config(STATE_STORE_KEY, ROCKSDB)
         .config("spark.ui.enabled", "false")
     )
     for key, value in (extra or {}).items():

@@ -26,6 +26,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH_ID}={batch_id}")
 
 
+def write_counts(counts: DataFrame, root: str, batch_id: int) -> None:
+    """As :func:`write_batch`, for the few rows that a micro-batch adds up to: one small file.
+
+    The counts are shuffled to the task that writes them. With ``coalesce`` that task would
+    also finish the aggregation of every partition, with a hash table for each.
+    """
+    write_batch(counts.repartition(1), root, batch_id)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batch outputs under ``root`` with their ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])

@@ -70,7 +70,7 @@ def run_feed_ingest(
         batch.unpersist()
 
     stream = file_stream(spark, source, RAW_MARKET_DAILY, max_files_per_trigger, file_glob)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), paths["checkpoint"])
+    run_until_caught_up(spark, stream.writeStream.foreachBatch(process), paths["checkpoint"])
 
 
 def stored_market_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ def run_offer_percentage(
 
     stream = file_stream(spark, source, LISTING_OFFERS, max_files_per_trigger, file_glob)
     first_offers = stream.where("home_id is not null").select("home_id").dropDuplicates()
-    run_until_caught_up(first_offers.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    run_until_caught_up(spark, first_offers.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def offer_percentage_current(spark: SparkSession, root: str) -> DataFrame:

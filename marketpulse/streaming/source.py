@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketpulse.session import ROCKSDB, STATE_STORE_KEY
 from marketpulse.sources.tables import table_file, table_path
 
 
@@ -43,12 +47,29 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state on disk, unless the session names a state store.
+
+    Spark's own default holds the whole state in the executors' heap.
+    """
+    if STATE_STORE_KEY in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_KEY)
+
+
+def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now in one or more micro-batches, then stop.
 
     The checkpoint lets a later run resume exactly where this one stopped.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with state_on_disk(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:

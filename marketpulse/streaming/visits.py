@@ -19,7 +19,7 @@ from marketpulse.operators.cohorts import COHORT, cohort_order, first_week_visit
 from marketpulse.schemas import HOME_VISITS
 from marketpulse.session import run_dir
 from marketpulse.sources.tables import read_table
-from marketpulse.streaming.batch_log import BATCH_ID, read_batches, write_batch
+from marketpulse.streaming.batch_log import BATCH_ID, read_batches, write_batch, write_counts
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 DAILY_COUNTS_SCHEMA = T.StructType(
@@ -57,7 +57,7 @@ def run_visit_dedupe(
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
     new = stream.dropDuplicates(["visit_id"])
-    run_until_caught_up(new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    run_until_caught_up(spark, new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def clean_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +81,7 @@ def run_daily_visit_counts(
         counts = batch.groupBy("visit_date", "channel").agg(
             F.count("visit_id").alias("visits"), F.count("customer_id").alias("visitors")
         )
-        write_batch(counts.coalesce(1), f"{root}/counts_log", batch_id)
+        write_counts(counts, f"{root}/counts_log", batch_id)
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
     none = F.lit(None).cast("long")
@@ -90,7 +90,7 @@ def run_daily_visit_counts(
         F.struct(none.alias("visit_id"), "customer_id"),
     )
     new = stream.select(F.to_date("visited_at").alias("visit_date"), "channel", F.inline(seen)).dropDuplicates()
-    run_until_caught_up(new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    run_until_caught_up(spark, new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def daily_visit_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +127,7 @@ def run_first_week_visitors(
         F.struct(F.lit(False).alias("is_home"), "customer_id"),
     )
     new = first_week_visits(homes, stream).select("home_id", *COHORT, F.inline(seen)).dropDuplicates()
-    run_until_caught_up(new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    run_until_caught_up(spark, new.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def first_week_unique_visitors_current(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,11 @@ from marketpulse.operators import cohorts
 from marketpulse.operators.ingest import clean_market_daily, rejected_rows
 from marketpulse.operators.quality import without_copies
 from marketpulse.operators.trends import performance_trend
+from marketpulse.session import ROCKSDB, STATE_STORE_KEY
 from marketpulse.sources.tables import read_table, table_path
 from marketpulse.streaming import feed, offers, visits
 from tests.compare import diff_rows
+from tests.plans import plan_text
 
 
 def land(source, order_by, folder, parts):
@@ -53,6 +55,22 @@ def base(small_dir):
     return small_dir
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Physical plans of the frames written during the test."""
+    frame, plans = type(spark.range(1)), []
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: plans.append(plan_text(df)) or write(df)))
+    return plans
+
+
+def assert_aggregated_by_partition_into_one_file(plans, counts_log):
+    """No task finishes the aggregation of several partitions, and the batch is one file."""
+    assert "HashAggregate" in plans[-1]
+    assert "Coalesce" not in plans[-1]
+    assert len(list((counts_log / "batch_id=0").glob("*.parquet"))) == 1
+
+
 def test_feed_restart_matches_batch_ingest(spark, base, tmp_path):
     raw = read_table(spark, base, "market_daily")
     staged, landing = split_landing(table_path(base, "market_daily"), "received_at", tmp_path)
@@ -137,3 +155,18 @@ def test_offer_stream_restart_keeps_cohorts_without_offers(spark, base, tmp_path
     expected = cohorts.monthly_offer_percentage(homes, raw).collect()
     assert diff_rows(got, expected) == []
     assert any(r["offer_percentage"] == 0.0 for r in got)
+
+
+def test_daily_visit_counts_of_a_batch_are_finished_by_partition(spark, base, tmp_path, written_plans):
+    land(table_path(base, "home_visits"), "ingested_at", str(tmp_path / "landing"), 1)
+    visits.run_daily_visit_counts(spark, str(tmp_path / "landing"), str(tmp_path / "daily"))
+    assert_aggregated_by_partition_into_one_file(written_plans, tmp_path / "daily" / "counts_log")
+
+
+def test_visit_state_is_on_disk_in_sessions_without_a_state_store(spark, base, tmp_path):
+    land(table_path(base, "home_visits"), "ingested_at", str(tmp_path / "landing"), 1)
+    session = spark.newSession()
+    session.conf.unset(STATE_STORE_KEY)
+    visits.run_daily_visit_counts(session, str(tmp_path / "landing"), str(tmp_path / "daily"))
+    assert ROCKSDB in (tmp_path / "daily" / "_checkpoint" / "offsets" / "0").read_text()
+    assert STATE_STORE_KEY not in session.conf.getAll
