@@ -15,7 +15,7 @@ from marketpulse.operators.cohorts import COHORT, cohort_order, listed_groups, p
 from marketpulse.schemas import LISTING_OFFERS
 from marketpulse.session import run_dir
 from marketpulse.sources.tables import read_table
-from marketpulse.streaming.batch_log import read_batches, write_batch
+from marketpulse.streaming.batch_log import read_batches, write_batch, write_counts
 from marketpulse.streaming.source import file_stream, run_until_caught_up, table_source
 
 COUNTS_SCHEMA = T.StructType(
@@ -47,7 +47,7 @@ def run_offer_percentage(
         offered = groups.join(batch, "home_id").groupBy(*COHORT).agg(
             F.sum("listed_rows").alias("offered_rows"), F.lit(0).cast("long").alias("listed_rows")
         )
-        write_batch(offered.coalesce(1), counts_log, batch_id)
+        write_counts(offered, counts_log, batch_id)
 
     stream = file_stream(spark, source, LISTING_OFFERS, max_files_per_trigger, file_glob)
     first_offers = stream.where("home_id is not null").select("home_id").dropDuplicates()

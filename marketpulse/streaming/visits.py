@@ -119,7 +119,7 @@ def run_first_week_visitors(
         counts = batch.groupBy(*COHORT).agg(
             F.count_if("is_home").alias("visited_homes"), F.count("customer_id").alias("visitors")
         )
-        write_batch(counts.coalesce(1), counts_log, batch_id)
+        write_counts(counts, counts_log, batch_id)
 
     stream = file_stream(spark, source, HOME_VISITS, max_files_per_trigger, file_glob)
     seen = F.array(

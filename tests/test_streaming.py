@@ -170,3 +170,17 @@ def test_visit_state_is_on_disk_in_sessions_without_a_state_store(spark, base, t
     visits.run_daily_visit_counts(session, str(tmp_path / "landing"), str(tmp_path / "daily"))
     assert ROCKSDB in (tmp_path / "daily" / "_checkpoint" / "offsets" / "0").read_text()
     assert STATE_STORE_KEY not in session.conf.getAll
+
+
+def test_first_week_visitors_of_a_batch_are_finished_by_partition(spark, base, tmp_path, written_plans):
+    homes = read_table(spark, base, "homes")
+    land(table_path(base, "home_visits"), "ingested_at", str(tmp_path / "landing"), 1)
+    visits.run_first_week_visitors(spark, str(tmp_path / "landing"), homes, str(tmp_path / "first_week"))
+    assert_aggregated_by_partition_into_one_file(written_plans, tmp_path / "first_week" / "counts_log")
+
+
+def test_offered_homes_of_a_batch_are_finished_by_partition(spark, base, tmp_path, written_plans):
+    homes = read_table(spark, base, "homes")
+    land(table_path(base, "listing_offers"), "offer_at", str(tmp_path / "landing"), 1)
+    offers.run_offer_percentage(spark, str(tmp_path / "landing"), homes, str(tmp_path / "offered"))
+    assert_aggregated_by_partition_into_one_file(written_plans, tmp_path / "offered" / "counts_log")
