@@ -179,11 +179,12 @@ def returning_first_week_visitors(homes: DataFrame, visits: DataFrame) -> DataFr
 
     A customer returns with a visit to any home of the cohort that is past that home's first
     week and later than the customer's own first first-week visit. One aggregation per cohort
-    and customer finds both moments, so repeated rows change nothing.
+    and customer finds both moments, so repeated rows change nothing. The windows, far fewer
+    than the visits, are hashed: a task needn't sort its visits while it aggregates them.
     """
     windows = first_week_windows(homes).select("home_id", "window_start", "window_end", *COHORT)
     known = visits.where("home_id is not null and customer_id is not null").select("home_id", "customer_id", "visited_at")
-    since_listed = known.join(windows, "home_id").where(F.col("visited_at") >= F.col("window_start"))
+    since_listed = known.join(windows.hint("shuffle_hash"), "home_id").where(F.col("visited_at") >= F.col("window_start"))
     in_window = F.col("visited_at") <= F.col("window_end")
     customers = since_listed.groupBy(*COHORT, "customer_id").agg(
         F.min(F.when(in_window, F.col("visited_at"))).alias("first_visit"),

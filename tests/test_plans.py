@@ -35,3 +35,9 @@ def test_splitting_by_more_segments_adds_no_shuffles(spark, small_dir):
 def test_top_k_limits_rows_per_group_before_the_shuffle(spark, small_dir):
     plan = plan_text(jobs.top_zips_by_contract_share(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_returning_visitors_are_joined_without_sorting_visits(spark, small_dir):
+    plan = plan_text(jobs.returning_first_week_visitors(spark, small_dir))
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
