document_fingerprints: count words within their text

Symptom: tasks spilled 1,280 MB for 0.51 GB of documents (about 2,500 MB per input GB), and one task held up to 1,093 MB.
Evidence: two hash tables per task had an entry for every distinct word of every text in that task; the spill was all in that stage.
Fix: hash and sort the words of a text in its own row and count equal neighbours there, so only one text's words are held at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1580 -> 1365 s, shuffle 0.69 -> 0.69 GB, spill 4.78 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 124 -> 103 s, peak JVM execution memory of a task 2025 -> 347 MB; at 6 GB of input CPU 12398 -> 10191 s, shuffle 6.92 -> 6.92 GB, spill 44.26 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 129 -> 106 s, peak JVM execution memory of a task 2036 -> 415 MB; with hot keys, at 0.6 GB of input CPU 893 -> 830 s, shuffle 0.20 -> 0.20 GB, spill 1.38 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 112 -> 86 s, peak JVM execution memory of a task 2934 -> 317 MB.

@@ -39,8 +39,18 @@ def text_fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     The keys must identify a row. A frame partitioned by one of them is not shuffled again.
     """
     keys = [c for c in texts.columns if c != "text"]
-    terms = texts.select(*keys, F.explode(words(F.col("text"))).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
-    weighted = terms.groupBy(*keys, "term").count()
+    # Equal hashes are neighbours once sorted, so the words of a text are counted in its own row.
+    # Grouped as rows instead, all words of a task would be held in memory or spilled.
+    terms = F.sort_array(F.transform(words(F.col("text")), lambda word: F.xxhash64(word)))
+    ends = F.filter(
+        F.sequence(F.lit(0), F.size("terms")),
+        lambda i: (i > 0) & ~F.get("terms", i - 1).eqNullSafe(F.get("terms", i)),
+    )
+    counted = F.transform(
+        "ends",
+        lambda end, i: F.struct(F.get("terms", end - 1).alias("term"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).alias("count")),
+    )
+    weighted = texts.select(*keys, terms.alias("terms")).withColumn("ends", ends).select(*keys, F.inline(counted))
     drawn = weighted.select(
         *keys,
         "term",

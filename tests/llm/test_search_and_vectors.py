@@ -13,6 +13,7 @@ from marketpulse.llm import ranked_search
 from marketpulse.llm.fingerprints import edited_fingerprints, text_fingerprints
 from marketpulse.llm.ranked_search import from_varints, ranked_documents, to_varints
 from marketpulse.llm.whitening import largest_roots, polynomial_modulo, roots_above, whitened_embeddings
+from tests.plans import plan_text
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -179,6 +180,22 @@ def test_fingerprints_estimate_the_generalised_jaccard_similarity(spark):
     assert np.std(errors) < 0.1
 
 
+def test_fingerprints_depend_on_word_counts_only(spark):
+    texts = [*ODD_TEXTS, prose(1, 500)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    rows += [(100 + i, " - ".join(sorted(word_counts(t).elements(), reverse=True))) for i, t in enumerate(texts)]
+    prints = dict(tuple(r) for r in text_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    with_words = [i for i, t in enumerate(texts) if word_counts(t)]
+    assert sorted(prints) == with_words + [100 + i for i in with_words]
+    assert all(prints[i] == prints[100 + i] for i in with_words)
+
+
+def test_fingerprints_count_the_words_of_a_text_in_its_own_row(spark):
+    plan = plan_text(text_fingerprints(spark.createDataFrame([(1, "a b a")], "doc_id long, text string")))
+    grouped = [line for line in plan.splitlines() if line.startswith("Keys")]
+    assert grouped and all("doc_id" in line and "term" not in line for line in grouped)
+
+
 def test_fingerprints_of_an_empty_table_and_of_one_document(spark):
     documents = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     assert edited_fingerprints(documents.limit(0)).count() == 0
