stream_daily_visit_counts: don't count the rows of the state

Symptom: 1,030 CPU seconds per GB of visits (1,022 of them JVM, 5 GC) for counting visits and visitors per day and channel.
Evidence: nearly all of it was in the step that removes known visits. The state store looked each new row up twice: once to see whether it is known, and again when writing it, only to keep a total for Spark's progress reports.
Fix: streams switch that total off unless the session sets it. Existing checkpoints resume as before.
Effect: at 1 GB of input CPU 1471 -> 1219 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8518 -> 6111 s, shuffle 5.82 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1308 -> 1151 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,6 +22,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 # Keeps the state of streams on disk, so that it can outgrow an executor's memory.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ROW_COUNT_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def build_session(

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketpulse.session import ROCKSDB, STATE_STORE_KEY
+from marketpulse.session import ROCKSDB, STATE_ROW_COUNT_KEY, STATE_STORE_KEY
 from marketpulse.sources.tables import table_file, table_path
 
+STATE_SETTINGS = {STATE_STORE_KEY: ROCKSDB, STATE_ROW_COUNT_KEY: "false"}
+
 
 def table_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern under which the files of landing table ``name`` appear.
@@ -49,18 +51,19 @@ def file_stream(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state on disk, unless the session names a state store.
+    """Streams started in the block keep their state on disk and don't count its rows, unless the session sets this itself.
 
-    Spark's own default holds the whole state in the executors' heap.
+    Spark's own defaults hold the whole state in the executors' heap, and look every row up
+    once more when it is written, only to report how many rows there are.
     """
-    if STATE_STORE_KEY in spark.conf.getAll:
-        yield
-        return
-    spark.conf.set(STATE_STORE_KEY, ROCKSDB)
+    added = {key: value for key, value in STATE_SETTINGS.items() if key not in spark.conf.getAll}
+    for key, value in added.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_KEY)
+        for key in added:
+            spark.conf.unset(key)
 
 
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

@@ -14,9 +14,11 @@ from marketpulse.operators import cohorts
 from marketpulse.operators.ingest import clean_market_daily, rejected_rows
 from marketpulse.operators.quality import without_copies
 from marketpulse.operators.trends import performance_trend
-from marketpulse.session import ROCKSDB, STATE_STORE_KEY
+from marketpulse.schemas import HOME_VISITS
+from marketpulse.session import ROCKSDB, STATE_ROW_COUNT_KEY, STATE_STORE_KEY
 from marketpulse.sources.tables import read_table, table_path
 from marketpulse.streaming import feed, offers, visits
+from marketpulse.streaming.source import state_on_disk
 from tests.compare import diff_rows
 from tests.plans import plan_text
 
@@ -172,6 +174,31 @@ def test_visit_state_is_on_disk_in_sessions_without_a_state_store(spark, base, t
     assert STATE_STORE_KEY not in session.conf.getAll
 
 
+def test_state_rows_are_not_counted_unless_the_session_asks(spark):
+    session = spark.newSession()
+    with state_on_disk(session):
+        assert session.conf.get(STATE_ROW_COUNT_KEY) == "false"
+    assert STATE_ROW_COUNT_KEY not in session.conf.getAll
+    session.conf.set(STATE_ROW_COUNT_KEY, "true")
+    with state_on_disk(session):
+        assert session.conf.get(STATE_ROW_COUNT_KEY) == "true"
+    assert session.conf.get(STATE_ROW_COUNT_KEY) == "true"
+
+
+def test_visit_counts_resume_from_state_whose_rows_were_counted(spark, tmp_path):
+    first = [(1, 7, "web"), (1, 7, "web"), (2, None, None), (3, 8, None)]
+    later = [(1, 7, "web"), (4, 7, "web"), (5, None, "web"), (6, 8, None), (3, 8, None)]
+    session, landing, root = spark.newSession(), str(tmp_path / "landing"), str(tmp_path / "daily")
+    for rows, counted in ((first, "true"), (later, "false")):
+        visited = F.lit("2024-05-01 10:00:00").cast(HOME_VISITS["visited_at"].dataType).alias("visited_at")
+        frame = session.createDataFrame(rows, "visit_id long, customer_id long, channel string").select("*", visited)
+        frame.coalesce(1).write.mode("append").parquet(landing)
+        session.conf.set(STATE_ROW_COUNT_KEY, counted)
+        visits.run_daily_visit_counts(session, landing, root)
+    found = {r["channel"]: (r["visits"], r["visitors"]) for r in visits.daily_visit_counts(session, root).collect()}
+    assert found == {"web": (3, 1), None: (3, 1)}
+
+
 def test_first_week_visitors_of_a_batch_are_finished_by_partition(spark, base, tmp_path, written_plans):
     homes = read_table(spark, base, "homes")
     land(table_path(base, "home_visits"), "ingested_at", str(tmp_path / "landing"), 1)
