@@ -205,8 +205,11 @@ def unusual_daily_counts(
     code; with fewer than ``least_values`` values a count is not judged. A segment has one
     row a day, so no window grows with the data.
     """
-    rows = clean.where("price_band is not null and zip_code is not null")
-    before = Window.partitionBy("price_band", "zip_code").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    segment = ["price_band", "zip_code"]
+    rows = clean.where("price_band is not null and zip_code is not null").select("date", *segment, *measures)
+    # Shuffled by the window itself, every row would also carry each count a second time, as a double.
+    rows = rows.repartition(*segment)
+    before = Window.partitionBy(*segment).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     judged = []
     for m in measures:
         judged.append(

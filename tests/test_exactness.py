@@ -129,3 +129,16 @@ def test_approximate_visitors_by_cohort_are_close_to_exact_ones(spark, small_dir
     assert {tuple(r)[:2] for r in rows} >= set(exact)
     for r in rows:
         assert r[2] == pytest.approx(exact.get(tuple(r)[:2], 0), rel=0.05, abs=1)
+
+
+def test_unusual_counts_skip_missing_segments_and_values(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(15)]
+    rows = [feed_row(d, listings=10 if d < days[-1] else 20) for d in days]
+    rows += [feed_row(d, zip_code=None, listings=10 if d < days[-1] else 20) for d in days]  # not a segment
+    rows += [feed_row(d, zip_code="B", listings=None if d == days[0] else 10 if d < days[-1] else 20) for d in days]  # 13 values
+    rows += [feed_row(d, zip_code="", listings=10 if d < days[-1] else None) for d in days]
+    found = profiling.unusual_daily_counts(spark.createDataFrame(rows, MARKET_DAILY)).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (days[-1], "low", "A", m, 20.0, 10.0, 1.0, 10.0) for m in ("mls_listings", "od_listings")
+    ]
+    assert profiling.unusual_daily_counts(spark.createDataFrame([], MARKET_DAILY)).count() == 0

@@ -41,3 +41,10 @@ def test_returning_visitors_are_joined_without_sorting_visits(spark, small_dir):
     plan = plan_text(jobs.returning_first_week_visitors(spark, small_dir))
     assert "ShuffledHashJoin" in plan
     assert "Sort" not in plan
+
+
+def test_unusual_counts_shuffle_no_derived_columns(spark, small_dir):
+    lines = plan_text(jobs.unusual_daily_counts(spark, small_dir)).splitlines()
+    shuffled = [lines[i + 1] for i, line in enumerate(lines) if line.endswith(") Exchange")]
+    assert len(shuffled) == 2
+    assert "[8]" in shuffled[1] and "_w" not in shuffled[1]
